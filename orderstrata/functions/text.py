@@ -53,3 +53,9 @@ def csv_cells(line: Column) -> Column:
 def normalize_name(c: Column) -> Column:
     """Header name as compared: byte-order marks dropped, trimmed, lower-cased."""
     return F.lower(strip_ws(F.replace(c, F.lit(BOM), F.lit(""))))
+
+
+def has_value(arr, value: str) -> Column:
+    """True when ``arr`` holds ``value``; NULL elements (dropped names) never make it unknown."""
+    arr = F.col(arr) if isinstance(arr, str) else arr
+    return F.coalesce(F.array_contains(arr, F.lit(value)), F.lit(False))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderstrata.functions.json import JSON_ORDER_SCHEMA, count_values, is_single_object
-from orderstrata.functions.text import BOM, csv_cells, drop_cr, normalize_name, strip_ws
+from orderstrata.functions.text import BOM, csv_cells, drop_cr, has_value, normalize_name, strip_ws
 from orderstrata.plans.joins import broadcast_if_small
 
 SUPPORTED_EXTENSIONS = (".csv", ".json")
@@ -118,7 +118,7 @@ def _alias_names(names: Column, aliases: dict = ALIASES) -> Column:
                 lambda p: p.isNotNull(),
             )
         )
-        has_target = F.array_contains(names, F.lit(target))
+        has_target = has_value(names, target)
         out = F.transform(out, _renamer(names, alts, target, alias_pos, has_target))
     return out
 
@@ -178,7 +178,7 @@ def alias_columns(files: DataFrame, lines: DataFrame) -> DataFrame:
 def _first_present(names: Column, choices) -> Column:
     expr = None
     for name in choices:
-        cond = F.array_contains(names, F.lit(name))
+        cond = has_value(names, name)
         expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
     return expr
 
@@ -509,7 +509,7 @@ def json_file_keys(files: DataFrame, lines: DataFrame) -> DataFrame:
 def has_column_after_alias(names: Column, target: str) -> Column:
     """True when ``target`` is present in ``names`` itself or through one of its aliases."""
     alts = ALIASES.get(target, ())
-    cond = F.array_contains(names, F.lit(target))
+    cond = has_value(names, target)
     for a in alts:
-        cond = cond | F.array_contains(names, F.lit(a))
+        cond = cond | has_value(names, a)
     return F.coalesce(cond, F.lit(False))
