@@ -10,6 +10,9 @@ size-checked broadcast join.
 
 from __future__ import annotations
 
+import functools
+from collections import OrderedDict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,6 +57,31 @@ UNION_COLUMNS = (
 
 ISO_DATE_IN_TEXT = r"\d{4}-\d{2}-\d{2}"
 
+_PLANS: OrderedDict = OrderedDict()
+_PLAN_SLOTS = 64
+
+
+def _per_input(fn):
+    """Build a derived DataFrame once per (files, lines) pair.
+
+    Several reports share the same header and JSON facts; handing them one
+    DataFrame object lets Spark reuse the identical exchanges and broadcasts
+    in a plan instead of planning (and counting) them again.
+    """
+    @functools.wraps(fn)
+    def wrapper(files: DataFrame, lines: DataFrame) -> DataFrame:
+        key = (fn.__name__, id(files), id(lines))
+        hit = _PLANS.get(key)
+        if hit is not None and hit[0] is files and hit[1] is lines:
+            _PLANS.move_to_end(key)
+            return hit[2]
+        out = fn(files, lines)
+        _PLANS[key] = (files, lines, out)
+        while len(_PLANS) > _PLAN_SLOTS:
+            _PLANS.popitem(last=False)
+        return out
+    return wrapper
+
 
 # ---------------------------------------------------------------- routing
 
@@ -123,6 +151,7 @@ def _alias_names(names: Column, aliases: dict = ALIASES) -> Column:
     return out
 
 
+@_per_input
 def csv_headers(files: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per .csv file with at least one line, describing its first line.
 
@@ -332,6 +361,7 @@ def csv_ragged_rows(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- JSON
 
+@_per_input
 def _json_line_facts(files: DataFrame, lines: DataFrame) -> DataFrame:
     json_files = _files_with_ext(files, ".json")
     return (
@@ -345,6 +375,7 @@ def _json_line_facts(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+@_per_input
 def json_file_shapes(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Per .json file: ``shape`` in (lines, array, object, one_line_array, whole, invalid).
 
@@ -414,6 +445,7 @@ def _assemble_whole(lines: DataFrame, shapes: DataFrame) -> DataFrame:
     )
 
 
+@_per_input
 def json_records(files: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per JSON record of each valid .json file.
 
@@ -445,6 +477,7 @@ def json_records(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+@_per_input
 def json_valid_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     """``file_id, shape, valid, is_document`` for every .json file.
 
@@ -495,6 +528,7 @@ def json_document_scan(files: DataFrame, lines: DataFrame) -> DataFrame:
     return _json_scan_select(docs, files)
 
 
+@_per_input
 def json_file_keys(files: DataFrame, lines: DataFrame) -> DataFrame:
     """``file_id, keys``: the normalised keys found in any record of each .json file."""
     recs = json_records(files, lines)
