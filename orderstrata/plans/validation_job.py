@@ -76,7 +76,7 @@ def validate_order_files(files: DataFrame, lines: DataFrame, ledger: DataFrame |
 
     accepted = gate.filter(F.col("verdict") == "accept").select("file_id")
     meta = new_files.select("file_id", "file_name", "path", "modified_at")
-    kept = rows.join(F.broadcast(accepted), "file_id", "left_semi").join(meta, "file_id")
+    kept = rows.join(broadcast_if_small(accepted), "file_id", "left_semi").join(broadcast_if_small(meta), "file_id")
     missing = F.col("order_id").isNull() | F.col("order_date").isNull()
     reason = F.when(F.col("order_id").isNull(), "missing_order_id").otherwise("missing_order_date")
     quarantine = kept.filter(missing).select(

@@ -47,6 +47,7 @@ def upsert_gold(state: DataFrame | None, gold: DataFrame | None, batch: DataFram
             .select(F.to_date("order_time").alias("date"))
         merged = pick_one(state.unionByName(fresh), ["order_id"], ORDER, latest=True)
     merged = merged.select(*fresh.columns)
+    # At most one row per calendar day touched, so the broadcast stays small at any data size.
     days = old_days.unionByName(fresh.select(F.to_date("order_time").alias("date"))).distinct()
     rebuilt = gold_daily_orders(merged.join(F.broadcast(days), F.to_date("order_time") == days["date"], "left_semi"))
     if gold is None:
