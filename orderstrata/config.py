@@ -1,4 +1,4 @@
-"""Defaults shared by every job: the reference clock and canonical names."""
+"""Defaults shared by every job: the as-of clock and canonical names."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ ARRIVAL_ORDER = ["ingestion_timestamp", "source_file", "line_no"]
 
 
 def as_of_col(as_of: str | _dt.datetime | None = None) -> Column:
-    """The reference time as a TIMESTAMP literal, read in the session time zone (UTC)."""
+    """The as-of time as a TIMESTAMP literal, read in the session time zone (UTC)."""
     if as_of is None:
         as_of = DEFAULT_AS_OF
     if isinstance(as_of, _dt.datetime):

@@ -1,4 +1,4 @@
--- Rows dated more than one day after the reference time.
+-- Rows dated more than one day after the as-of time.
 SELECT order_id, CAST(1 AS BIGINT) AS Occurrences, source_file, product, order_date, line_no,
        'Temporal Error: Record date is set in the future' AS Reason
 FROM (
