@@ -45,6 +45,12 @@ class ValidationResult:
     quarantine: DataFrame   # rows to append to quarantine, with a reason
     ledger: DataFrame       # one row per handled file: path, outcome, recorded_at
     gate: DataFrame         # verdict per supported file
+    cached: tuple = ()      # intermediate results persisted while planning
+
+    def release(self) -> None:
+        """Unpersist the intermediate results once the sinks are written."""
+        for df in self.cached:
+            df.unpersist()
 
 
 def pending_files(files: DataFrame, ledger: DataFrame | None) -> DataFrame:
@@ -98,7 +104,8 @@ def validate_order_files(files: DataFrame, lines: DataFrame, ledger: DataFrame |
         now.alias("ingestion_timestamp"), F.col("file_name").alias("source_file"),
         now.alias("processing_timestamp"),
     )
-    return ValidationResult(silver=out, quarantine=quarantine, ledger=outcomes, gate=gate)
+    cached = (rows, gate) if persist else ()
+    return ValidationResult(silver=out, quarantine=quarantine, ledger=outcomes, gate=gate, cached=cached)
 
 
 def run_validation(files: DataFrame, lines: DataFrame, layers_dir: str, as_of=None,

@@ -61,6 +61,11 @@ _PLANS: OrderedDict = OrderedDict()
 _PLAN_SLOTS = 64
 
 
+def forget_plans() -> None:
+    """Drop the shared per-input plans (stream jobs call it after each batch)."""
+    _PLANS.clear()
+
+
 def _per_input(fn):
     """Build a derived DataFrame once per (files, lines) pair.
 

@@ -6,6 +6,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderstrata.plans.joins import release_persisted
+from orderstrata.sources.landing import forget_plans
 from orderstrata.sources.landing import csv_typed_scan
 from orderstrata.streaming.landing_stream import batch_dir, read_batches, read_landing_stream, split_batch
 
@@ -31,6 +33,8 @@ def run_bronze_ingest(spark: SparkSession, landing_glob: str, bronze_dir: str, c
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         bronze_batch(batch).write.mode("overwrite").parquet(batch_dir(bronze_dir, batch_id))
         batch.unpersist()
+        release_persisted()
+        forget_plans()
 
     query = (
         read_landing_stream(spark, landing_glob, files_per_trigger)

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderstrata.plans.joins import release_persisted
+from orderstrata.sources.landing import forget_plans
 from orderstrata.operators.dedup import BRONZE_COLUMNS, dedup_keep_latest, pick_one
 from orderstrata.operators.gold import gold_daily_orders
 from orderstrata.sources.layers import try_read_layer
@@ -70,6 +72,8 @@ def run_gold_stream(spark: SparkSession, bronze_glob: str, work_dir: str, checkp
         new_state.write.mode("overwrite").parquet(batch_dir(state_root, batch_id))
         new_gold.write.mode("overwrite").parquet(batch_dir(gold_root, batch_id))
         batch.unpersist()
+        release_persisted()
+        forget_plans()
 
     query = (
         spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(bronze_glob)

@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from orderstrata.plans.joins import release_persisted
+from orderstrata.sources.landing import forget_plans
 from orderstrata.plans.validation_job import validate_order_files
 from orderstrata.streaming.landing_stream import batch_dir, read_batches, read_landing_stream, split_batch
 
@@ -50,7 +52,10 @@ def run_validation_stream(spark: SparkSession, landing_glob: str, layers_dir: st
         res.silver.write.mode("overwrite").parquet(batch_dir(silver_root, batch_id))
         res.quarantine.write.mode("overwrite").parquet(batch_dir(quarantine_root, batch_id))
         res.ledger.write.mode("overwrite").parquet(batch_dir(ledger_root, batch_id))
+        res.release()
         batch.unpersist()
+        release_persisted()
+        forget_plans()
 
     query = (
         read_landing_stream(spark, landing_glob, files_per_trigger)
