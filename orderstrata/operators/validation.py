@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from orderstrata.config import ARRIVAL_ORDER, as_of_col
 from orderstrata.functions.dates import order_time, valid_date
-from orderstrata.operators.dedup import pick_one
 
 ISSUE_COLUMNS = ["order_id", "Occurrences", "source_file", "product", "order_date", "Reason"]
 FLAG_COLUMNS = ["order_id", "Occurrences", "source_file", "product", "order_date", "line_no", "Reason"]
@@ -132,7 +131,3 @@ def issue_summary(issues: DataFrame, bronze: DataFrame, silver: DataFrame) -> Da
         (F.col("total_issues") - F.col("duplicate_issues")).alias("other_issues"),
         (F.col("b") - F.col("s")).alias("removed_rows"),
     )
-
-
-def dedup_first_issue(df: DataFrame) -> DataFrame:
-    return pick_one(df, ["order_id"], ARRIVAL_ORDER)
