@@ -22,7 +22,7 @@ UNKNOWN = "und"
 TRAINING_TEXTS = 20_000  # about so many labelled texts are learned from
 MAX_TRIGRAMS = 500_000  # the most frequent ones are kept
 SMOOTHING = 0.5
-EM_STEPS = 12
+EM_STEPS = 8
 CACHE_WORDS = 300_000
 
 
@@ -51,33 +51,49 @@ def count_trigrams(labelled: DataFrame) -> pd.DataFrame:
         MAX_TRIGRAMS).toPandas()
 
 
+def _codes(text: str, length: int) -> np.ndarray:
+    """One number for every run of ``length`` (at most 3) characters."""
+    points = np.frombuffer(text.encode("utf-32-le", "replace"), "<u4").astype(np.int64)
+    n = max(0, len(points) - length + 1)
+    out = np.zeros(n, np.int64)
+    for k in range(length):
+        out = (out << 21) | points[k:k + n]
+    return out
+
+
 class LanguageModels:
     """Log-likelihoods of words under the trigram model of each language."""
 
     def __init__(self, counts: pd.DataFrame):
         self.langs = sorted(counts["lang"].unique())
-        place = {lang: k for k, lang in enumerate(self.langs)}
-        n = len(self.langs)
-        seen: dict[str, np.ndarray] = {}
-        before: dict[str, np.ndarray] = {}
-        for lang, gram, times in counts.itertuples(index=False):
-            seen.setdefault(gram, np.zeros(n))[place[lang]] += times
-            before.setdefault(gram[:2], np.zeros(n))[place[lang]] += times
-        letters = max(30, len({gram[2] for gram in seen}))
-        self.after = {pair: np.log(total + SMOOTHING * letters) for pair, total in before.items()}
-        self.grams = {gram: np.log(times + SMOOTHING) - self.after[gram[:2]] for gram, times in seen.items()}
-        self.new_gram = np.full(n, np.log(SMOOTHING))
-        self.new_pair = np.full(n, -np.log(letters))
-
-    def word(self, word: str) -> np.ndarray:
-        word, total = f"  {word} ", 0
-        for k in range(len(word) - 2):
-            known = self.grams.get(word[k:k + 3])
-            if known is None:
-                after = self.after.get(word[k:k + 2])
-                known = self.new_pair if after is None else self.new_gram - after
-            total = total + known
-        return total
+        grams, place = np.unique(_codes("".join(counts["gram"]), 3)[::3], return_inverse=True)
+        times = np.zeros((len(grams), len(self.langs)))
+        np.add.at(times, (place, np.searchsorted(self.langs, counts["lang"]) if len(counts) else place), counts["n"])
+        pairs, place = np.unique(grams >> 21, return_inverse=True)
+        after = np.zeros((len(pairs), len(self.langs)))
+        np.add.at(after, place, times)
+        letters = max(30, len(np.unique(grams & ((1 << 21) - 1))))
+        after = np.log(after + SMOOTHING * letters)
+        # The last row of each table stands for what was never seen.
+        self.grams, self.pairs = np.append(grams, -1), np.append(pairs, -1)
+        self.gram_score = np.concatenate([np.log(times + SMOOTHING) - after[place], np.zeros((1, len(self.langs)))])
+        self.pair_score = np.concatenate([np.log(SMOOTHING) - after, np.full((1, len(self.langs)), -np.log(letters))])
+
+    def score(self, words: list[str]) -> np.ndarray:
+        """A row per word, framed by spaces, with a column per language."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words)) + 3
+        starts = np.cumsum(lengths) - lengths
+        gram = np.append(_codes("".join([f"  {w} " for w in words]), 3), [0, 0])
+        place = np.searchsorted(self.grams[:-1], gram)
+        new = self.grams[place] != gram
+        score = self.gram_score[place]
+        pair = gram[new] >> 21
+        place = np.searchsorted(self.pairs[:-1], pair)
+        place[self.pairs[place] != pair] = len(self.pairs) - 1
+        score[new] = self.pair_score[place]
+        ends = starts + lengths
+        score[ends - 1] = score[ends - 2] = 0  # runs that reach into the next word
+        return np.add.reduceat(score, starts, axis=0)
 
 
 def estimate_mixtures(score: np.ndarray, times: np.ndarray, doc: np.ndarray, n_docs: int) -> np.ndarray:
@@ -97,18 +113,18 @@ def estimate_mixtures(score: np.ndarray, times: np.ndarray, doc: np.ndarray, n_d
     words = np.bincount(doc, times, n_docs)
 
     def sums(values):
-        out = np.zeros((n_docs, *values.shape[1:]))
+        out = np.zeros((n_docs, *values.shape[1:]), np.float32)
         out[has] = np.add.reduceat(values, starts[has], axis=0) if len(values) else 0
         return out
 
     def settle(share, steps):
         for _ in range(steps):
             part = chance * share[doc]
-            part *= (times / np.maximum(part.sum(axis=1), 1e-300))[:, None]
-            share = sums(part) / np.maximum(words, 1)[:, None]
-        return share, sums(times * np.log(np.maximum((chance * share[doc]).sum(axis=1), 1e-300)))
+            part *= (times / np.maximum(part.sum(axis=1), 1e-30))[:, None]
+            share = sums(part) / np.maximum(words, 1).astype(np.float32)[:, None]
+        return share, sums(times * np.log(np.maximum((chance * share[doc]).sum(axis=1), 1e-30)))
 
-    share, fit = settle(np.full((n_docs, n_langs), 1 / n_langs), EM_STEPS)
+    share, fit = settle(np.full((n_docs, n_langs), 1 / n_langs, np.float32), EM_STEPS)
     for _ in range(n_langs - 1):
         least = np.where(share > 0, share, np.inf).argmin(axis=1)
         fewer = share.copy()
@@ -137,25 +153,25 @@ def identify_languages(docs: DataFrame, learn_from: Column, training_texts: int
 
     def identify(frames):
         langs, known = models.langs, {}
-        table = np.zeros((1024, len(langs)))
+        table = np.zeros((0, len(langs)), np.float32)
         for rows in text_blocks(frames):
             if len(known) > CACHE_WORDS:
-                known = {}
+                known, table = {}, table[:0]
+            found = [Counter(WORD.findall(text.lower())) if isinstance(text, str) and langs else {}
+                     for text in rows["text"]]
+            new = list(set().union(*found).difference(known))
+            if new:
+                known.update(zip(new, range(len(known), len(known) + len(new))))
+                table = np.concatenate([table, models.score(new).astype(np.float32)])
             places, times, sizes = [], [], []
-            for text in rows["text"]:
-                words = Counter(WORD.findall(text.lower())) if isinstance(text, str) and langs else {}
-                for word in [w for w in words if w not in known]:
-                    if len(known) == len(table):
-                        table = np.concatenate([table, np.zeros_like(table)])
-                    table[len(known)] = models.word(word)
-                    known[word] = len(known)
+            for words in found:
                 places += map(known.__getitem__, words)
                 times += words.values()
                 sizes.append(len(words))
             sizes = np.array(sizes, np.int64)
             out = rows[["doc_id"]].assign(lang_pred=UNKNOWN, score=0.0, languages=[{} for _ in sizes])
             if langs:
-                share = estimate_mixtures(table[np.array(places, np.int64)], np.array(times, float),
+                share = estimate_mixtures(table[np.array(places, np.int64)], np.array(times, np.float32),
                                           np.repeat(np.arange(len(sizes)), sizes), len(sizes))
                 best = share.argmax(axis=1)
                 some = sizes > 0

@@ -25,6 +25,8 @@ from orderstrata.llm.text_batches import identified, text_blocks
 
 WORD = re.compile(r"[^\W\d_]+")
 DISGUISED = re.compile(r"[^\W\d_]+(?:[0-9@$*!|+]+[^\W\d_]+)+")
+INSIDE_WORD = re.compile(r"[0-9@$*!|+](?<=[^\W\d_].)[0-9@$*!|+]*[^\W\d_]")
+NOT_CAPITAL = bytes(set(range(256)) - set(range(65, 91)))
 PLAIN = str.maketrans({"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i",
                        "|": "l", "+": "t", "*": ""})
 #: Second-person words in English, German, French and Spanish.
@@ -36,6 +38,7 @@ FOLDS = 5
 TRAINING_TEXTS = 20_000  # about so many labelled texts are learned from
 LEXICON_SIZE = 50_000
 LEAST_TOXIC_TEXTS = 3
+KNOWN_WORDS = 500_000
 STRONG = 2.0  # log-odds from which a word counts as toxic
 FEATURES = ("hits", "density", "strongest", "total", "near_you", "capitals", "marks", "disguised", "length")
 
@@ -101,34 +104,37 @@ class Reader:
 
     def __init__(self, strong: dict[str, float]):
         self.strong = strong
-        self.known: dict[str, float] = {}
+        self.clean: set[str] = set()  # words found to have no strong stem
 
-    def odds(self, word: str) -> float:
-        found = self.known.get(word)
-        if found is None:
-            if len(self.known) > 500_000:
-                self.known.clear()
-            found = self.known[word] = max((self.strong.get(s, 0.0) for s in stems(word)), default=0.0)
-        return found
+    def odds(self, words: set[str]) -> dict[str, float]:
+        """The log-odds of those words that have a strong stem."""
+        out = {}
+        for word in words - self.clean:
+            odds = [self.strong[s] for s in stems(word) if s in self.strong]
+            if odds:
+                out[word] = max(odds)
+            else:
+                self.clean.add(word)
+        if len(self.clean) > KNOWN_WORDS:
+            self.clean.clear()
+        return out
 
     def features(self, text: str | None) -> list[float]:
         text = text if isinstance(text, str) else ""
         words = WORD.findall(text.lower())
-        odds = {w: v for w in set(words) if (v := self.odds(w))}
-        disguised = DISGUISED.findall(text)
-        hidden = [v for w in disguised if (v := self.odds(w.lower().translate(PLAIN)))]
+        odds = self.odds(set(words))
+        disguised = DISGUISED.findall(text) if INSIDE_WORD.search(text) else []
+        plain = [w.lower().translate(PLAIN) for w in disguised]
+        hidden = self.odds(set(plain))
         at = [k for k, w in enumerate(words) if w in odds] if odds else []
         near = sum(not YOU.isdisjoint(words[max(0, k - NEAR):k + NEAR + 1]) for k in at)
-        values = [odds[words[k]] for k in at] + hidden
+        values = [odds[words[k]] for k in at] + [hidden[w] for w in plain if w in hidden]
         n = max(len(words), 1)
         return [float(len(values)), 100 * len(values) / n, max(values, default=0.0), min(sum(values), 100.0),
-                near / max(len(at), 1), len(_CAPITAL.sub("", text)) / max(len(text), 1),
+                near / max(len(at), 1), len(text.encode("utf-8", "replace").translate(None, NOT_CAPITAL)) / max(len(text), 1),
                 (text.count("!") + text.count("?")) / n, len(disguised) / n, math.log(n)]
 
 
-_CAPITAL = re.compile("[^A-Z]+")
-
-
 def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column,
                    training_texts: int = TRAINING_TEXTS, threshold: float = 0.3) -> DataFrame:
     """``doc_id, score, predicted`` and the features of every document.
