@@ -15,28 +15,40 @@ from pyspark.sql import functions as F
 from orderstrata.llm.storage import stored
 from orderstrata.llm.text_batches import GOLDEN, TextBatch, identified, mix, text_blocks
 
-BUCKETS = 1 << 16
-GRAM = 4  # bytes
+BUCKETS = 1 << 14
+GRAM = 5  # runs of characters
+PRIOR = 5.0  # occurrences that a bucket needs before its ratio counts for much
+INDEPENDENT = 200  # n-grams that a long text's evidence is worth
 REPEATED_WORD = 0  # the bucket of word pairs that repeat one word
+# Letters of any script, capitals A-Z and digits are one kind each, other characters their own.
+_KIND = np.arange(256, dtype=np.uint64)
+_KIND[128:] = _KIND[ord("a"):ord("z") + 1] = ord("a")
+_KIND[ord("A"):ord("Z") + 1] = ord("A")
+_KIND[ord("0"):ord("9") + 1] = ord("0")
 
 
 def hashed_grams(texts: TextBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket and text of every n-gram: runs of four bytes, and pairs of equal words.
+    """Bucket and text of every n-gram: five runs of like characters, and pairs of equal words.
 
-    Bytes rather than words keep the models dense, so that a rare word alone doesn't make a text
-    unlike the target; word pairs add what short runs can't see.
+    The n-grams tell how a text is written, not in which language or on what: a clean text in a
+    language that the target has little of must not look unlike it.
     """
-    data = texts.bytes.astype(np.uint64)
-    n = max(0, len(data) - GRAM + 1)
+    kind = _KIND[texts.bytes]
+    begins = np.ones(len(kind), bool)
+    begins[1:] = kind[1:] != kind[:-1]
+    at = np.flatnonzero(begins)
+    run = kind[at]
+    n = max(0, len(run) - GRAM + 1)
     gram = np.zeros(n, np.uint64)
     for k in range(GRAM):
-        gram = (gram << np.uint64(8)) | data[k:k + n]
+        gram = (gram << np.uint64(8)) | run[k:k + n]
     bucket = 1 + (mix(gram * GOLDEN) % np.uint64(BUCKETS - 1)).astype(np.int64)
-    owner = np.repeat(np.arange(len(texts)), np.diff(texts.starts))[:n]
-    twice = np.flatnonzero(texts.words[1:] == texts.words[:-1]) + 1
-    owner_of_pair = texts.text_of(twice)
-    twice = owner_of_pair[texts.first[owner_of_pair] < twice]
-    return np.concatenate([bucket, np.full(len(twice), REPEATED_WORD)]), np.concatenate([owner, twice])
+    owner = np.searchsorted(texts.starts, at[:n], side="right") - 1
+    equal = np.flatnonzero(texts.words[1:] == texts.words[:-1]) + 1
+    pair_owner = texts.text_of(equal)
+    pair_owner = pair_owner[texts.first[pair_owner] < equal]
+    return (np.concatenate([bucket, np.full(len(pair_owner), REPEATED_WORD)]),
+            np.concatenate([owner, pair_owner]))
 
 
 def count_grams(docs: DataFrame) -> np.ndarray:
@@ -56,19 +68,23 @@ def count_grams(docs: DataFrame) -> np.ndarray:
 
 
 def importance_weights(docs: DataFrame, target: DataFrame) -> DataFrame:
-    """``doc_id, n_grams, log_weight``: log-likelihood of each whole text as target minus as raw text."""
-    model = []
-    for counts in (count_grams(target), count_grams(docs)):
-        model.append(np.log((counts + 1) / (counts.sum() + BUCKETS)))
-    ratio = model[0] - model[1]
+    """``doc_id, n_grams, log_weight``: log-likelihood of each whole text as target minus as raw text.
+
+    Neighbouring n-grams repeat much of what they say, so a text's mean ratio counts as often as it
+    has n-grams, but at most ``INDEPENDENT`` times; else the least bias would decide on a long text.
+    """
+    wanted, raw = count_grams(target), count_grams(docs)
+    expected = raw * (wanted.sum() / max(raw.sum(), 1))
+    ratio = np.log((wanted + PRIOR) / (expected + PRIOR))
 
     def weigh(frames):
         for rows in text_blocks(frames):
             texts = TextBatch(rows["text"])
             bucket, owner = hashed_grams(texts)
-            yield pd.DataFrame({
-                "doc_id": rows["doc_id"].to_numpy(), "n_grams": np.bincount(owner, minlength=len(texts)),
-                "log_weight": np.bincount(owner, ratio[bucket], len(texts))})
+            n = np.bincount(owner, minlength=len(texts))
+            total = np.bincount(owner, ratio[bucket], len(texts))
+            yield pd.DataFrame({"doc_id": rows["doc_id"].to_numpy(), "n_grams": n,
+                                "log_weight": total * np.minimum(1, INDEPENDENT / np.maximum(n, 1))})
 
     return identified(docs).mapInPandas(weigh, "doc_id long, n_grams long, log_weight double")
 
