@@ -2,8 +2,9 @@
 
 Texts with the same set of shingles form one class, so copies cost one aggregate however many
 there are. Classes that share a band of their signatures are compared on their full sets. A
-large bucket is never paired with itself: its members are first compared with a few leaders,
-and only those that stay apart from the rest are compared with every member.
+large bucket is never turned into pairs: its members are first compared with one leader, and
+those that stay apart are compared with the others in blocks, which report only the links
+that join groups.
 """
 
 from __future__ import annotations
@@ -18,8 +19,9 @@ from orderstrata.llm.storage import stored
 from orderstrata.llm.text_batches import GOLDEN, TextBatch, mix, identified, text_blocks
 
 BANDS, ROWS = 30, 5  # a pair at similarity 0.8 shares no band once in 150,000 times
-LEADER_ROUNDS = 2
-LARGE_BUCKET = 8
+LARGE_BUCKET = 32  # members; smaller buckets give pairs, larger ones blocks
+BLOCK = 512  # documents on either side of a block
+COLUMNS = 4096  # shingles multiplied at once
 
 
 def shingle_sets(texts: TextBatch, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -132,10 +134,41 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                   .mapInPandas(confirm, "a long, b long"))
 
 
-def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
-    found = connected_components(links)
-    return members.join(found, members["id"] == found["node"], "left").select(
-        "bucket", "id", "n", F.coalesce("component", "id").alias("group"))
+def joining_links(block: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links between the asking and the other documents of a block that join different groups.
+
+    Common shingles are counted by matrix products over the shingles that occur more than once. Of all
+    links found, one per merger is returned, so the result never outgrows the block.
+    """
+    sets = [np.frombuffer(x, np.uint64) for x in block["shingles"]]
+    sizes = np.array([len(x) for x in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rank = np.cumsum(times > 1) - 1
+    doc = np.repeat(np.arange(len(sets)), sizes)[times[column] > 1]
+    column = rank[column[times[column] > 1]]
+    order = np.argsort(column, kind="stable")
+    doc, column = doc[order], column[order]
+    asks = block["asks"].to_numpy(bool)
+    common = np.zeros((asks.sum(), (~asks).sum()), np.float32)
+    for low in range(0, int(column.max(initial=-1)) + 1, COLUMNS):
+        part = slice(*np.searchsorted(column, [low, low + COLUMNS]))
+        has = np.zeros((len(sets), COLUMNS), np.float32)
+        has[doc[part], column[part] - low] = 1
+        common += has[asks] @ has[~asks].T
+    alike = 100 * common >= percent * (sizes[asks][:, None] + sizes[~asks] - common)
+    group, ids = block["group"].to_numpy(), block["id"].to_numpy()
+    found = []
+    while True:
+        left, right = group[asks], group[~asks]
+        joins = alike & (left[:, None] != right)
+        at = np.flatnonzero(joins.any(axis=1))
+        if not len(at):
+            return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+        for i, j in zip(at.tolist(), joins[at].argmax(axis=1).tolist()):
+            x, y = group[asks][i], group[~asks][j]
+            if x != y:
+                found.append((ids[asks][i], ids[~asks][j]))
+                group = np.where(group == max(x, y), min(x, y), group)
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -175,25 +208,34 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     led = led.join(sizes.select(F.col("id").alias("a"), F.col("n").alias("n_a")), "a").filter(alike("n", "n_a"))
     links = _confirm(led.select("a", "b"), sets, percent)
 
-    for turn in range(LEADER_ROUNDS):
-        groups = stored(_labelled(members.filter(F.col("size") > LARGE_BUCKET), links))
-        chosen = groups.groupBy("bucket").agg(
-            F.min(F.struct(F.xxhash64("id", "bucket", F.lit(turn)).alias("rank"), "id", "n", "group")).alias("lead"),
-            (F.min("group") != F.max("group")).alias("apart")).filter("apart")
-        pairs = groups.join(chosen, "bucket").filter("group <> lead.group").filter(alike("n", "lead.n")).select(
-            F.least("id", "lead.id").alias("a"), F.greatest("id", "lead.id").alias("b")).distinct()
-        links = stored(links.unionByName(_confirm(pairs, sets, percent)))
-
-    groups = stored(_labelled(members, links))
+    found = connected_components(links)
+    groups = stored(members.join(found, members["id"] == found["node"], "left").select(
+        "bucket", "id", "n", "size", F.coalesce("component", "id").alias("group")))
     main = groups.groupBy("bucket", "group").count().groupBy("bucket").agg(
-        F.max(F.struct("count", "group")).alias("main"), F.count("*").alias("groups")).filter("groups > 1")
-    apart = groups.join(main, "bucket").filter("group <> main.group").select(
-        "bucket", F.col("id").alias("x"), F.col("n").alias("n_x"), F.col("group").alias("group_x"),
-        F.col("main.group").alias("main"))
-    pairs = apart.join(groups, "bucket").filter("group <> group_x and (group = main or id < x)").filter(
+        F.max(F.struct("count", "group")).alias("main"), F.count("*").alias("groups"),
+        F.sum("count").alias("members")).filter("groups > 1")
+    main = main.select("bucket", F.col("main.group").alias("main"), (F.col("members") - F.col("main.count")).alias("apart"))
+    groups = stored(groups.join(main, "bucket"))
+    apart = groups.filter("group <> main")
+
+    few = F.col("size") <= LARGE_BUCKET
+    asking = apart.filter(few).select("bucket", F.col("id").alias("x"), F.col("n").alias("n_x"), F.col("group").alias("group_x"))
+    pairs = asking.join(groups.filter(few), "bucket").filter("group <> group_x and (group = main or id < x)").filter(
         alike("n", "n_x")).select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")).distinct()
-    pairs = pairs.join(led, ["a", "b"], "left_anti")  # compared before
-    links = links.unionByName(_confirm(pairs, sets, percent))
+
+    def blocks(rows: DataFrame, asks: bool) -> DataFrame:
+        """Each row with every block of the other side; blocks are dealt out by a hash of the id."""
+        count = {True: F.ceil(F.col("apart") / BLOCK), False: F.ceil(F.col("size") / BLOCK)}
+        own = F.pmod(F.xxhash64("id"), count[asks])
+        other = F.explode(F.sequence(F.lit(0).cast("long"), count[not asks] - 1))
+        return rows.filter(~few).select("bucket", "id", "group", F.lit(asks).alias("asks"), own.alias("own"), other.alias("other")).select(
+            "bucket", "id", "group", "asks", F.col("own" if asks else "other").alias("left"), F.col("other" if asks else "own").alias("right"))
+
+    large = blocks(apart, True).unionByName(blocks(groups, False)).join(
+        sets.withColumnRenamed("doc_id", "id"), "id")
+    joined = large.groupBy("bucket", "left", "right").applyInPandas(
+        lambda block: joining_links(block, percent), "a long, b long")
+    links = links.unionByName(_confirm(pairs, sets, percent)).unionByName(stored(joined))
 
     found = connected_components(links)
     placed = classes.join(found, classes["id"] == found["node"], "left").select(
