@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderstrata.llm.decontamination import benchmark_matches
 from orderstrata.llm.importance_resampling import resample_documents
-from orderstrata.llm.language_mixture import identify_languages
+from orderstrata.llm.language_mixture import bounded_sample, identify_languages
 from orderstrata.llm.near_duplicates import near_duplicates
 from orderstrata.llm.packing import pack_documents
 from orderstrata.llm.page_templates import extract_main_text
@@ -39,9 +39,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", (_share(5) == 0).alias("held_out"), "lang_pred", "score", "languages")
 
 
-def good_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents labelled as good, the target of importance resampling."""
-    return docs.join(labels.filter("quality = 1").select("doc_id"), "doc_id", "left_semi")
+def good_texts(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> DataFrame:
+    """Documents labelled as good, about ``most`` of them: the target of importance resampling.
+
+    The bound keeps the chosen ids small enough to broadcast, so that no text is shuffled.
+    """
+    good = bounded_sample(labels.filter("quality = 1").select("doc_id").dropna(), "doc_id", most)
+    return docs.join(F.broadcast(good), "doc_id", "left_semi")
 
 
 def target_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
