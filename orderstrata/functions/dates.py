@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from orderstrata.functions.text import strip_ws
 
-_DATE_PREFIX = r"(?s)^(\d{4}-\d{1,2}-\d{1,2})(?:[ T].*)?$"
+_DATE_PREFIX = (r"^(\d{4}-\d{1,2}-\d{1,2})"
+                r"(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?(?: ?(?:Z|UTC|[+-]\d{2}:?\d{2}))?)?$")
 _DAY = r"^\d{4}-\d{2}-\d{2}$"
 _DAY_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 

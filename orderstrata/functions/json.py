@@ -6,6 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Text in single quotes and bare NaN are not JSON.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 # Fields read from a JSON order record, by key.  A value of another JSON type
 # becomes NULL; a number read as text keeps its digits.
 JSON_ORDER_SCHEMA = T.StructType(
@@ -28,7 +31,7 @@ def count_values(text: Column) -> Column:
     Wrapping the text in brackets makes the parser consume every character,
     so trailing junk or a cut-off value gives NULL instead of a partial read.
     """
-    return F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(T.StringType())))
+    return F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(T.StringType()), STRICT))
 
 
 def is_single_object(text: Column) -> Column:

@@ -50,6 +50,11 @@ def csv_cells(line: Column) -> Column:
     )
 
 
+def number(text: Column, kind: str) -> Column:
+    """``text`` as a number of type ``kind``; NULL unless it is written in digits (no NaN, no 12d)."""
+    return F.when(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), text.try_cast(kind))
+
+
 def normalize_name(c: Column) -> Column:
     """Header name as compared: byte-order marks dropped, trimmed, lower-cased."""
     return F.lower(strip_ws(F.replace(c, F.lit(BOM), F.lit(""))))

@@ -50,6 +50,12 @@ def with_order_time(df: DataFrame) -> DataFrame:
     return df.withColumn("order_time", order_time(F.col("order_date")))
 
 
+def latest_order_times(bronze: DataFrame) -> DataFrame:
+    """``order_id, order_time`` of each order's latest record: all that daily Gold needs."""
+    times = bronze.select("order_id", order_time(F.col("order_date")).alias("order_time"))
+    return times.filter("order_time is not null").groupBy("order_id").agg(F.max("order_time").alias("order_time"))
+
+
 def dedup_keep_latest(bronze: DataFrame) -> DataFrame:
     """Drop rows without a readable order time, then keep each order id's latest record.
 

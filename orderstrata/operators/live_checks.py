@@ -141,7 +141,7 @@ def live_dedup_effect(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     b = bronze.agg(F.count(F.lit(1)).alias("b"))
     s = silver.agg(F.count(F.lit(1)).alias("s"))
     removed = F.col("b") - F.col("s")
-    return b.crossJoin(s).filter(F.col("s") > 0).select(
+    return b.crossJoin(s).select(
         F.lit("silver").alias("layer"), removed.alias("removed"),
         F.coalesce(F.bround(F.try_divide(removed * 100.0, F.col("b")), 1), F.lit(0.0)).alias("pct"),
         F.col("s").alias("remaining"), F.lit("PASS").alias("status"),
@@ -163,7 +163,7 @@ def live_scorecard(file_issues: DataFrame, bronze: DataFrame, silver: DataFrame,
         _results(live_nulls(layers), "No Null Critical Fields"),
         _results(live_negatives(layers), "No Negative Numeric Values"),
         _results(live_dates(layers, as_of), F.col("check_name")),
-        _results(live_dedup_effect(bronze, silver), "Deduplication Applied"),
+        _results(live_dedup_effect(bronze, silver).filter("remaining > 0"), "Deduplication Applied"),
     ])
     rows = union_all([
         file_issues.agg(F.count(F.lit(1)).alias("rows_checked")).select(F.lit("input").alias("layer"), "rows_checked"),

@@ -59,7 +59,7 @@ def _live_layers(spark, data_dir) -> dict[str, DataFrame]:
 
 
 def _live_gold(spark, data_dir) -> DataFrame:
-    return G.gold_daily_orders(D.dedup_keep_latest(_bronze(spark, data_dir)))
+    return G.gold_daily_orders(D.latest_order_times(_bronze(spark, data_dir)))
 
 
 # ------------------------------------------------------------------ landing

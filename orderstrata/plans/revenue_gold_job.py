@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderstrata.functions.dates import order_day
-from orderstrata.functions.text import csv_cells, drop_cr
+from orderstrata.functions.text import csv_cells, drop_cr, number
 from orderstrata.plans.joins import broadcast_if_small
 from orderstrata.sources import landing as L
 from orderstrata.sources.layers import overwrite_layer
@@ -42,7 +42,7 @@ def build_revenue_gold(files: DataFrame, lines: DataFrame) -> DataFrame:
     typed = rows.select(
         order_day(F.col("order_date")).alias("order_date"),
         "order_id",
-        F.col("revenue").try_cast("double").alias("revenue"),
+        number(F.col("revenue"), "double").alias("revenue"),
     ).filter(F.col("order_date").isNotNull())
     return typed.groupBy("order_date").agg(
         F.count("order_id").alias("total_orders_per_day"),

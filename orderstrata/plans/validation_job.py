@@ -27,7 +27,7 @@ from orderstrata.operators.dedup import pick_one
 from orderstrata.plans.joins import broadcast_if_small, join_small
 from orderstrata.session import cut_lineage
 from orderstrata.sources import landing as L
-from orderstrata.sources.layers import append_layer
+from orderstrata.sources.layers import append_layer, existing_layer
 
 SILVER_COLUMNS = [
     "order_id", "customer_id", "product", "unit_price", "quantity", "order_date", "discount_code",
@@ -121,9 +121,7 @@ def run_validation(files: DataFrame, lines: DataFrame, layers_dir: str, as_of=No
     paths = {k: os.path.join(layers_dir, k) for k in ("silver", "quarantine", "ledger")}
 
     def existing(name):
-        from orderstrata.sources.layers import try_read_layer
-        df, err = try_read_layer(spark, paths[name], fmt)
-        return df if err is None else None
+        return existing_layer(spark, paths[name], fmt)
 
     ledger = _union_opt(existing("ledger"), ledger_seed, ["path"])
     silver = _union_opt(existing("silver"), silver_seed, ["order_id"])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderstrata.functions.json import is_single_object
+from orderstrata.functions.json import STRICT, is_single_object
 from orderstrata.functions.text import strip_ws
 
 COMMIT_INFO = T.StructType([
@@ -30,7 +30,7 @@ def table_history(entries: DataFrame) -> DataFrame:
     t = strip_ws(F.col("entry"))
     parsed = (
         entries.filter(is_single_object(t))
-        .select("table_path", "version", "line_no", F.from_json(t, COMMIT_INFO)["commitInfo"].alias("c"))
+        .select("table_path", "version", "line_no", F.from_json(t, COMMIT_INFO, STRICT)["commitInfo"].alias("c"))
         .filter(F.col("c").isNotNull())
     )
     first = parsed.groupBy("table_path", "version").agg(F.min_by("c", "line_no").alias("c"))

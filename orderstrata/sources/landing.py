@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderstrata.functions.json import JSON_ORDER_SCHEMA, count_values, is_single_object
-from orderstrata.functions.text import BOM, csv_cells, drop_cr, has_value, normalize_name, strip_ws
+from orderstrata.functions.json import JSON_ORDER_SCHEMA, STRICT, count_values, is_single_object
+from orderstrata.functions.text import BOM, csv_cells, drop_cr, has_value, normalize_name, number, strip_ws
 from orderstrata.plans.joins import broadcast_if_small
 
 SUPPORTED_EXTENSIONS = (".csv", ".json")
@@ -327,10 +327,10 @@ def csv_typed_scan(files: DataFrame, lines: DataFrame, with_lineage: bool = Fals
 
     cols = [
         cell(1).alias("order_id"),
-        cell(2).try_cast("bigint").alias("customer_id"),
+        number(cell(2), "bigint").alias("customer_id"),
         cell(3).alias("product"),
-        cell(4).try_cast("double").alias("unit_price"),
-        cell(5).try_cast("bigint").alias("quantity"),
+        number(cell(4), "double").alias("unit_price"),
+        number(cell(5), "bigint").alias("quantity"),
         cell(6).alias("order_date"),
         F.when(F.col("has_discount"), cell(7)).alias("discount_code"),
         F.col("file_name").alias("source_file"),
@@ -408,7 +408,7 @@ def json_file_shapes(files: DataFrame, lines: DataFrame) -> DataFrame:
     first_t, last_t = F.col("first_t"), F.col("last_t")
     one_line_array = (
         (F.col("n_nonempty") == 1) & first_t.startswith("[") & first_t.endswith("]")
-        & F.from_json(first_t, T.ArrayType(T.StringType())).isNotNull()
+        & F.from_json(first_t, T.ArrayType(T.StringType()), STRICT).isNotNull()
     )
     line_array = (
         (first_t == "[") & (last_t == "]") & (F.col("n_open") == 1) & (F.col("n_close") == 1)
@@ -466,7 +466,7 @@ def json_records(files: DataFrame, lines: DataFrame) -> DataFrame:
     ).select("file_id", "line_no", "shape", F.when(F.col("shape") == "lines", F.col("t"))
              .otherwise(F.col("elem_text")).alias("rec"))
     one_line = facts.filter((F.col("shape") == "one_line_array") & F.col("nonempty")).select(
-        "file_id", "shape", F.posexplode(F.from_json("t", T.ArrayType(T.StringType()))).alias("pos", "rec")
+        "file_id", "shape", F.posexplode(F.from_json("t", T.ArrayType(T.StringType()), STRICT)).alias("pos", "rec")
     ).select("file_id", (F.col("pos") + 1).cast("long").alias("line_no"), "shape", "rec")
     whole_docs = _assemble_whole(lines, shapes).filter("whole_ok")
     whole_obj = whole_docs.filter(F.col("doc").startswith("{")).select(
@@ -474,7 +474,7 @@ def json_records(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
     whole_arr = whole_docs.filter(F.col("doc").startswith("[")).select(
         "file_id", F.lit("array").alias("shape"),
-        F.posexplode(F.from_json("doc", T.ArrayType(T.StringType()))).alias("pos", "rec"),
+        F.posexplode(F.from_json("doc", T.ArrayType(T.StringType()), STRICT)).alias("pos", "rec"),
     ).select("file_id", (F.col("pos") + 1).cast("long").alias("line_no"), "shape", "rec")
     return (
         line_recs.select("file_id", F.col("line_no").cast("long"), "shape", "rec")
@@ -499,7 +499,7 @@ def json_valid_files(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def typed_json(rec: Column) -> Column:
-    return F.from_json(rec, JSON_ORDER_SCHEMA)
+    return F.from_json(rec, JSON_ORDER_SCHEMA, STRICT)
 
 
 def _json_scan_select(recs: DataFrame, files: DataFrame) -> DataFrame:

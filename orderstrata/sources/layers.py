@@ -23,13 +23,24 @@ def try_read_layer(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT):
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
-        return None, ("path_exists", f"Path does not exist: {path}")
+        return None, ("path_exists", f"Nothing is stored at {path}")
     try:
         df = read_layer(spark, path, fmt)
         df.schema  # resolves the files now
         return df, None
     except Exception as exc:  # any failure to read the layer is reported, not raised
-        return None, ("table_read", f"Cannot read table: {str(exc)[:200]}")
+        return None, ("table_read", f"The files at {path} are unreadable: {exc}")
+
+
+def existing_layer(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame | None:
+    """A layer's contents, or None where nothing was ever written.
+
+    A layer that exists but can't be read raises: taking it for empty would store its rows twice.
+    """
+    df, problem = try_read_layer(spark, path, fmt)
+    if problem and problem[0] != "path_exists":
+        raise RuntimeError(problem[1])
+    return df
 
 
 def append_layer(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> None:

@@ -20,7 +20,7 @@ from orderstrata.plans.joins import release_persisted
 from orderstrata.sources.landing import forget_plans
 from orderstrata.operators.dedup import BRONZE_COLUMNS, dedup_keep_latest, pick_one
 from orderstrata.operators.gold import gold_daily_orders
-from orderstrata.sources.layers import try_read_layer
+from orderstrata.sources.layers import existing_layer
 from orderstrata.streaming.landing_stream import batch_dir
 
 ORDER = ["order_time", "ingestion_timestamp", "source_file", "line_no"]
@@ -28,8 +28,8 @@ ORDER = ["order_time", "ingestion_timestamp", "source_file", "line_no"]
 
 def latest_version(spark: SparkSession, root: str, before: int) -> DataFrame | None:
     """The newest ``batch_id=M`` folder with ``M < before`` under ``root``."""
-    df, err = try_read_layer(spark, root)
-    if err is not None or "batch_id" not in df.columns:
+    df = existing_layer(spark, root)
+    if df is None or "batch_id" not in df.columns:
         return None
     ids = [r[0] for r in df.select("batch_id").distinct().filter(F.col("batch_id") < before).collect()]
     if not ids:

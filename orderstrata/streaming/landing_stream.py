@@ -59,10 +59,10 @@ def batch_dir(root: str, batch_id: int) -> str:
 
 def read_batches(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
     """Rows written by earlier micro-batches (``batch_id < before``), or None when there are none."""
-    from orderstrata.sources.layers import try_read_layer
+    from orderstrata.sources.layers import existing_layer
 
-    df, err = try_read_layer(spark, root)
-    if err is not None or "batch_id" not in df.columns:
+    df = existing_layer(spark, root)
+    if df is None or "batch_id" not in df.columns:
         return None
     if before is not None:
         df = df.filter(F.col("batch_id") < before)
