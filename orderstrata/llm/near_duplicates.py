@@ -128,7 +128,9 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * common >= percent * (len(both) - common))
             yield frame.loc[keep, ["a", "b"]]
 
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"))
+    pairs = stored(pairs)
+    left = sets.join(pairs.select(F.col("a").alias("doc_id")), "doc_id", "left_semi").select(
+        F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b"))
     return stored(pairs.join(right, "b").join(left, "a").select("a", "b", "set_a", "set_b")
                   .mapInPandas(confirm, "a long, b long"))
@@ -186,9 +188,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         F.min(F.struct("doc_id", "n_shingles", "bands")).alias("first"))
         .select("same", F.col("first.doc_id").alias("id"), F.col("first.n_shingles").alias("n"), "first.bands"))
     rows = classes.select("id", "n", F.explode("bands").alias("bucket"))
-    shared = rows.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("leader")).filter("size > 1")
+    # Small tables of ids are stored before they meet texts or sets: Spark then knows their size, and
+    # broadcasts them where they are small enough instead of shuffling the texts.
+    shared = stored(rows.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("leader")).filter("size > 1"))
     members = stored(rows.join(shared, "bucket"))
-    ids = members.select(F.col("id").alias("doc_id")).distinct()
+    ids = stored(members.select(F.col("id").alias("doc_id")).distinct())
 
     def collect_sets(frames):
         for part in text_blocks(frames):
@@ -231,7 +235,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         return rows.filter(~few).select("bucket", "id", "group", F.lit(asks).alias("asks"), own.alias("own"), other.alias("other")).select(
             "bucket", "id", "group", "asks", F.col("own" if asks else "other").alias("left"), F.col("other" if asks else "own").alias("right"))
 
-    large = blocks(apart, True).unionByName(blocks(groups, False)).join(
+    large = stored(blocks(apart, True).unionByName(blocks(groups, False))).join(
         sets.withColumnRenamed("doc_id", "id"), "id")
     joined = large.groupBy("bucket", "left", "right").applyInPandas(
         lambda block: joining_links(block, percent), "a long, b long")
