@@ -23,10 +23,16 @@ TEXT_COLUMNS = list(L.UNION_COLUMNS)
 
 
 def _headerless_rows(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Headerless CSV rows: six or more cells read as the priced layout, fewer as the revenue layout."""
+    """Headerless CSV rows, by position.
+
+    A file's layout is the one whose width is nearest to the average width of all its rows, so a ragged
+    row, even the first, doesn't change how the file is read.
+    """
     h = L.csv_headers(files, lines).filter(~F.col("has_header") & (F.col("first_row_cells") >= 2))
     rows = L.csv_rows(files, lines, h, include_first=True)
-    priced = F.col("first_row_cells") >= len(L.LAYOUT_PRICED)
+    middle = (len(L.LAYOUT_PRICED) + len(L.LAYOUT_REVENUE)) / 2
+    layout = rows.groupBy("file_id").agg((F.avg(F.size("cells")) >= middle).alias("priced"))
+    rows, priced = rows.join(broadcast_if_small(layout), "file_id"), F.col("priced")
 
     def pos(layout, name):
         return layout.index(name) + 1 if name in layout else None

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderstrata.config import DEFAULT_AS_OF
 from orderstrata.operators import admission as A
 from orderstrata.operators import dedup as D
+from orderstrata.operators import defaults
 from orderstrata.operators import gold as G
 from orderstrata.operators import live_checks as LC
 from orderstrata.operators import quality as Q
@@ -376,6 +377,14 @@ def table_history(spark, data_dir):
     return commit_log.table_history(table(spark, data_dir, "commit_entries"))
 
 
+def fill_constant(spark, data_dir):
+    return defaults.fill_constant(table(spark, data_dir, "people"), {"age": 0})
+
+
+def default_columns(spark, data_dir):
+    return defaults.default_columns(*_landing(spark, data_dir), DEFAULT_AS_OF)
+
+
 def clean_people(spark, data_dir):
     return cleaning_job.clean_people(table(spark, data_dir, "people"), DEFAULT_AS_OF)
 

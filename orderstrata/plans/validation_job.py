@@ -27,7 +27,8 @@ from orderstrata.operators.dedup import pick_one
 from orderstrata.plans.joins import broadcast_if_small, join_small
 from orderstrata.session import cut_lineage
 from orderstrata.sources import landing as L
-from orderstrata.sources.layers import append_layer, existing_layer
+from orderstrata.sources.layers import existing_layer, overwrite_layer
+from orderstrata.streaming.landing_stream import batch_dir, read_batches
 
 SILVER_COLUMNS = [
     "order_id", "customer_id", "product", "unit_price", "quantity", "order_date", "discount_code",
@@ -109,29 +110,28 @@ def validate_order_files(files: DataFrame, lines: DataFrame, ledger: DataFrame |
 
 
 def run_validation(files: DataFrame, lines: DataFrame, layers_dir: str, as_of=None,
-                   ledger_seed: DataFrame | None = None, silver_seed: DataFrame | None = None,
-                   fmt: str = "parquet") -> ValidationResult:
-    """Run the job against the layer folder ``layers_dir`` and append to its sinks.
+                   ledger_seed: DataFrame | None = None, silver_seed: DataFrame | None = None) -> ValidationResult:
+    """Run the job against the layer folder ``layers_dir`` and add one load to its sinks.
 
     ``silver``, ``quarantine`` and ``ledger`` live under ``layers_dir``; the
-    optional seeds stand for history recorded elsewhere.  The ledger is
-    appended last, so a crash before it makes the rerun redo the whole load.
+    optional seeds stand for history recorded elsewhere.  Each load has a number and
+    its own folder per sink.  The ledger is written last and decides which loads are complete: after
+    a crash, the next run takes the same number again and replaces what the failed one left.
     """
     spark = files.sparkSession
     paths = {k: os.path.join(layers_dir, k) for k in ("silver", "quarantine", "ledger")}
 
-    def existing(name):
-        return existing_layer(spark, paths[name], fmt)
-
-    ledger = _union_opt(existing("ledger"), ledger_seed, ["path"])
-    silver = _union_opt(existing("silver"), silver_seed, ["order_id"])
+    recorded = existing_layer(spark, paths["ledger"])
+    last = recorded.agg(F.max("batch_id")).first()[0] if recorded is not None else None
+    load = 0 if last is None else last + 1
+    ledger = _union_opt(read_batches(spark, paths["ledger"]), ledger_seed, ["path"])
+    silver = _union_opt(read_batches(spark, paths["silver"], before=load), silver_seed, ["order_id"])
     res = validate_order_files(files, lines, ledger, silver, as_of)
     silver_rows = cut_lineage(res.silver)
     quarantine_rows = cut_lineage(res.quarantine)
     ledger_rows = cut_lineage(res.ledger)
-    append_layer(silver_rows, paths["silver"], fmt)
-    append_layer(quarantine_rows, paths["quarantine"], fmt)
-    append_layer(ledger_rows, paths["ledger"], fmt)
+    for name, rows in (("silver", silver_rows), ("quarantine", quarantine_rows), ("ledger", ledger_rows)):
+        overwrite_layer(rows, batch_dir(paths[name], load))
     return ValidationResult(silver=silver_rows, quarantine=quarantine_rows, ledger=ledger_rows, gate=res.gate)
 
 

@@ -30,8 +30,11 @@ FILE_COLUMNS = ["file_id", "path", "file_name", "modified_at", "arrival_batch"]
 
 
 def landed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Landing files and their lines in the delivery layout (one row per line)."""
-    return lines.join(files.select(*FILE_COLUMNS), "file_id").select(*[f.name for f in LANDED_SCHEMA.fields])
+    """Landing files and their lines in the delivery layout.
+
+    One row per line; a file without lines has one row whose ``line_no`` and ``line`` are NULL.
+    """
+    return files.select(*FILE_COLUMNS).join(lines, "file_id", "left").select(*[f.name for f in LANDED_SCHEMA.fields])
 
 
 def read_landing_stream(spark: SparkSession, landing_glob: str, files_per_trigger: int = 1,
@@ -48,7 +51,7 @@ def read_landing_stream(spark: SparkSession, landing_glob: str, files_per_trigge
 def split_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """A micro-batch as the (files, lines) pair the batch operators take."""
     files = batch.select(*FILE_COLUMNS).dropDuplicates(["file_id"])
-    lines = batch.select("file_id", "line_no", "line")
+    lines = batch.select("file_id", "line_no", "line").filter("line_no is not null")
     return files, lines
 
 
@@ -62,8 +65,10 @@ def read_batches(spark: SparkSession, root: str, before: int | None = None) -> D
     from orderstrata.sources.layers import existing_layer
 
     df = existing_layer(spark, root)
-    if df is None or "batch_id" not in df.columns:
+    if df is None:
         return None
+    if "batch_id" not in df.columns:
+        raise RuntimeError(f"{root} holds rows that no batch wrote")
     if before is not None:
         df = df.filter(F.col("batch_id") < before)
     return df.drop("batch_id")
