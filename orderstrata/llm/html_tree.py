@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import html
 import re
+from collections.abc import Container
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>?|[^<]++|<""", re.S)
-_NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMES = re.compile(r"""(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _SPACE = re.compile(r"\s+")
+_DIGITS = re.compile(r"\d+")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title template noscript iframe svg math".split())
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt
@@ -22,19 +24,20 @@ ENDS = {"li": (("li",), ("ul", "ol", "menu")), "dt": (("dt", "dd"), ("dl",)), "d
 
 
 class Element:
-    """A structural element: ``parts`` holds text and child elements in page order."""
+    """A structural element: ``parts`` holds text and child elements in page order.
 
-    __slots__ = ("tag", "names", "parts", "linked")
+    ``names`` has its classes, id and role. ``label`` tells what kind of element it is, so it leaves out
+    ids and numbers, which often differ from page to page (``post-17``).
+    """
 
-    def __init__(self, tag: str, names: str = ""):
+    __slots__ = ("tag", "names", "label", "parts", "linked")
+
+    def __init__(self, tag: str, names: str = "", kind: str = ""):
         self.tag, self.names = tag, names
+        self.label = f"{tag} {_DIGITS.sub('', kind)}" if kind else tag
         self.parts: list[str | Element] = []
         self.linked = 0  # characters of its own text inside links
 
-    @property
-    def label(self) -> str:
-        return f"{self.tag} {self.names}" if self.names else self.tag
-
     def children(self) -> list[Element]:
         return [x for x in self.parts if isinstance(x, Element)]
 
@@ -76,8 +79,8 @@ def read_html(page: str | None) -> Element:
                 _end(stack, ("p",), ("td", "th", "table", "button", "object"))
             if tag in ENDS:
                 _end(stack, *ENDS[tag])
-            names = " ".join(a or b or c for a, b, c in _NAMES.findall(token[3])).lower() if token[3] else ""
-            element = Element(tag, names)
+            found = [(name.lower(), (a or b or c).lower()) for name, a, b, c in _NAMES.findall(token[3])] if token[3] else []
+            element = Element(tag, " ".join(x for _, x in found), " ".join(x for name, x in found if name != "id"))
             stack[-1].parts.append(element)
             stack.append(element)
             links = 0
@@ -93,9 +96,9 @@ def _end(stack: list[Element], names: tuple, walls: tuple) -> None:
             return
 
 
-def blocks(element: Element, skip) -> list[str]:
-    """The element's text, one string per block, leaving out the elements that ``skip`` names."""
-    out: list[str] = []
+def own_blocks(element: Element) -> list[str | Element]:
+    """The element's own text, one string per block, and its child elements, in page order."""
+    out: list[str | Element] = []
     run: list[str] = []
     for part in [*element.parts, None]:
         if isinstance(part, str):
@@ -106,6 +109,19 @@ def blocks(element: Element, skip) -> list[str]:
             if text:
                 out.append(text)
             run = []
-        if part is not None and not skip(part):
-            out += blocks(part, skip)
+        if part is not None:
+            out.append(part)
+    return out
+
+
+def blocks(element: Element, skip, without: Container[tuple[int, str]] = ()) -> list[str]:
+    """The element's text, one string per block, leaving out the elements that ``skip`` names and
+    the blocks in ``without``, each given as its element's ``id()`` and its text."""
+    out: list[str] = []
+    for part in own_blocks(element):
+        if isinstance(part, str):
+            if (id(element), part) not in without:
+                out.append(part)
+        elif not skip(part):
+            out += blocks(part, skip, without)
     return out

@@ -1,22 +1,24 @@
 """Main text of web pages by wrapper induction.
 
-The pages of one host are aligned by simple tree matching. Nodes whose text is the same on
-all pages are the host's template; nodes whose text varies are its slots. A page's main text is
-what its slots hold, without those that are menus, adverts or other parts beside the article.
+The pages of one host are aligned by simple tree matching, and every node of the aligned tree counts
+on how many pages it holds which text. Text that a node holds on most of the host's pages is template;
+all other text fills a slot. A page's main text is what its slots hold, without those that are
+menus, adverts or other parts beside the article.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from functools import lru_cache
+from collections import Counter
+from functools import lru_cache, reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
+from xxhash import xxh64_hexdigest
 
-from orderstrata.llm.html_tree import Element, blocks, read_html
+from orderstrata.llm.html_tree import Element, blocks, own_blocks, read_html
 from orderstrata.llm.storage import stored
 from orderstrata.llm.text_batches import text_blocks
 
@@ -27,8 +29,9 @@ comments complementary consent contentinfo cookie cookies disqus footer header l
 navbar navigation newsletter notice notices popup promo promoted promotion recommended related replies reply
 respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget widgets""".split())
 _WORD = re.compile("[a-z]+")
-VARIES = 0
 MERGE_GROUPS = 64
+LEAST_PAGES = 2  # text on fewer pages is no template
+KEPT_PAGES = 100  # a node keeps the counts of about as many texts as so many pages have
 
 
 def beside_article(element: Element, in_article: bool = False) -> bool:
@@ -38,22 +41,26 @@ def beside_article(element: Element, in_article: bool = False) -> bool:
         not BESIDE_NAMES.isdisjoint(_WORD.findall(element.names))
 
 
-# A template node is [label, text hash or VARIES, children]; siblings with one label form one node.
+# A template node is [label, most texts on one page, {text hash: pages}, children]; siblings with one label form one node.
 
 def outline(element: Element) -> list:
+    """The template of one page. Parts beside the article are never read, so they are left out."""
     groups: dict[str, list] = {}
-    for child in element.children():
-        node = outline(child)
-        groups[node[0]] = merge(groups[node[0]], node, same_page=True) if node[0] in groups else node
-    text = " ".join(blocks(element, lambda _: False))
-    return [element.label, xxh64_intdigest(text) >> 1 or 1, list(groups.values())]
+    texts: dict[str, int] = {}
+    for part in own_blocks(element):
+        if isinstance(part, str):
+            texts[xxh64_hexdigest(part)] = 1
+        elif not beside_article(part, True):
+            node = outline(part)
+            groups[node[0]] = merge(groups[node[0]], node, same_page=True) if node[0] in groups else node
+    return [element.label, len(texts), texts, list(groups.values())]
 
 
 def matching(a: list, b: list) -> int:
     """Simple tree matching: the most nodes that two trees can pair, in order and level by level."""
     if a[0] != b[0]:
         return 0
-    return 1 + sum(size for _, _, size in align(a[2], b[2]))
+    return 1 + sum(size for _, _, size in align(a[3], b[3]))
 
 
 def align(a: list, b: list) -> list[tuple[int, int, int]]:
@@ -75,13 +82,38 @@ def align(a: list, b: list) -> list[tuple[int, int, int]]:
 
 
 def merge(a: list, b: list, same_page: bool = False) -> list:
-    """One template for two: text that differs varies, and nodes of either side are kept in order."""
-    text = (xxh64_intdigest(f"{a[1]} {b[1]}") >> 1 or 1) if same_page else a[1] if a[1] == b[1] else VARIES
+    """One template for two, made from ``a``: pages are added up, and nodes of either side are kept in order."""
+    texts = a[2]
+    for text, pages in b[2].items():
+        texts[text] = 1 if same_page else texts.get(text, 0) + pages
+    width = len(texts) if same_page else max(a[1], b[1])
     children, i, j = [], 0, 0
-    for x, y, _ in align(a[2], b[2]):
-        children += a[2][i:x] + b[2][j:y] + [merge(a[2][x], b[2][y], same_page)]
+    for x, y, _ in align(a[3], b[3]):
+        children += a[3][i:x] + b[3][j:y] + [merge(a[3][x], b[3][y], same_page)]
         i, j = x + 1, y + 1
-    return [a[0], text, children + a[2][i:] + b[2][j:]]
+    return [a[0], width, texts if same_page else _frequent(texts, KEPT_PAGES * width), children + a[3][i:] + b[3][j:]]
+
+
+def _frequent(texts: dict[str, int], most: int) -> dict[str, int]:
+    """Bound the counts by a Misra-Gries summary, so that a node does not grow with its pages.
+
+    Counts come out too low by about one in ``KEPT_PAGES`` pages at most and never too high: no slot is
+    taken for template, and text on clearly more than half of the pages is always found.
+    """
+    if len(texts) <= 2 * most:
+        return texts
+    less = sorted(texts.values(), reverse=True)[most]
+    return {text: pages - less for text, pages in texts.items() if pages > less}
+
+
+def constant_part(node: list, pages: int) -> list:
+    """``[label, {text hash: pages}, children]`` with only the texts that stand on most of ``pages`` pages."""
+    groups: dict[str, list] = {}
+    for child in node[3]:  # a label comes twice where pages differ in order
+        groups[child[0]] = merge(groups[child[0]], child) if child[0] in groups else child
+    children = [constant_part(child, pages) for child in groups.values()]
+    texts = {text: n for text, n in node[2].items() if n >= LEAST_PAGES and 2 * n > pages}
+    return [node[0], texts, [child for child in children if child[1] or child[2]]]
 
 
 def induce_templates(pages: DataFrame) -> DataFrame:
@@ -93,24 +125,31 @@ def induce_templates(pages: DataFrame) -> DataFrame:
 
     def fold(frames):
         trees: dict[str, list] = {}
+        pages: Counter = Counter()
         for rows in text_blocks(frames, "html"):
             for host, page in zip(rows["host"], rows["html"]):
-                if isinstance(page, str):
+                if isinstance(page, str) and page:
                     tree = outline(read_html(page))
                     trees[host] = merge(trees[host], tree) if host in trees else tree
-        yield pd.DataFrame({"host": list(trees), "template": [json.dumps(t) for t in trees.values()]}, dtype=object)
+                    pages[host] += 1
+        yield frame([(host, pages[host], tree) for host, tree in trees.items()])
+
+    def frame(rows: list) -> pd.DataFrame:
+        return pd.DataFrame([(host, n, json.dumps(tree)) for host, n, tree in rows], columns=["host", "pages", "template"]).astype(
+            {"host": object, "pages": "int64", "template": object})
 
-    def join(group: pd.DataFrame) -> pd.DataFrame:
-        tree = None
-        for text in group["template"]:
-            tree = json.loads(text) if tree is None else merge(tree, json.loads(text))
-        return pd.DataFrame({"host": [group["host"].iloc[0]], "template": [json.dumps(tree)]}, dtype=object)
+    def join(group: pd.DataFrame) -> tuple[str, int, list]:
+        return group["host"].iloc[0], int(group["pages"].sum()), reduce(merge, map(json.loads, group["template"]))
 
-    folded = pages.select("host", "html").mapInPandas(fold, "host string, template string")
+    def finish(group: pd.DataFrame) -> pd.DataFrame:
+        host, n, tree = join(group)
+        return frame([(host, n, constant_part(tree, n))])
+
+    columns = "host string, pages long, template string"
     part = F.pmod(F.xxhash64("template"), F.lit(MERGE_GROUPS))
-    for keys in (("host", part), ("host",)):
-        folded = folded.groupBy(*keys).applyInPandas(join, "host string, template string")
-    return stored(folded)
+    folded = pages.select("host", "html").mapInPandas(fold, columns)
+    joined = folded.groupBy("host", part).applyInPandas(lambda group: frame([join(group)]), columns)
+    return stored(joined.groupBy("host").applyInPandas(finish, columns).select("host", "template"))
 
 
 @lru_cache(4096)
@@ -122,35 +161,33 @@ def main_text(page: str | None, template: list | None) -> str:
     """The blocks of the article, one per line.
 
     Where a page marks its article (``article`` or ``main``), that is the slot that counts, whole,
-    since a paragraph may well be the same on several pages. Elsewhere the text of every varying node
-    counts, unless most of it is links. A host whose pages are all alike has no slots to tell apart;
-    then only the parts beside the article are left out.
+    since a paragraph may well be the same on several pages. Elsewhere all text outside the template
+    counts, unless most of it is links. A page that holds nothing but template is one of many
+    copies and has no slots to tell apart; then only the parts beside the article are left out.
     """
     root = read_html(page)
-    constant: set[int] = set()
-    if template and template[1] == VARIES:
-        _mark_constant(root, template, constant)
     marked = _outermost(root, ("article",)) or _outermost(root, ("main",))
     if marked:
         return "\n".join(x for element in marked for x in blocks(element, lambda e: beside_article(e, True)))
 
     def skip(element: Element) -> bool:
-        return id(element) in constant or beside_article(element) or _mostly_links(element)
-
-    return "\n".join(blocks(root, skip))
-
-
-def _mark_constant(element: Element, node: list, found: set[int]) -> None:
-    """Find the page's elements that the template holds as constant text."""
-    own: dict[str, list[Element]] = {}
-    for child in element.children():
-        own.setdefault(child.label, []).append(child)
-    for _, label, same in [(k, n[0], n) for k, n in enumerate(node[2])]:
-        for child in own.get(label, ()):
-            if same[1] != VARIES:
-                found.add(id(child))
-            else:
-                _mark_constant(child, same, found)
+        return beside_article(element) or _mostly_links(element)
+
+    constant: set[tuple[int, str]] = set()
+    if template:
+        _find_constant(root, template, constant)
+    return "\n".join(blocks(root, skip, constant) or blocks(root, skip))
+
+
+def _find_constant(element: Element, node: list, found: set[tuple[int, str]]) -> None:
+    """Find the page's blocks that are template, each as its element's ``id()`` and its text."""
+    children = {child[0]: child for child in node[2]}
+    for part in own_blocks(element):
+        if isinstance(part, str):
+            if xxh64_hexdigest(part) in node[1]:
+                found.add((id(element), part))
+        elif part.label in children:
+            _find_constant(part, children[part.label], found)
 
 
 def _outermost(element: Element, tags: tuple) -> list[Element]:

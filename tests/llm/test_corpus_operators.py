@@ -1,5 +1,6 @@
 """The corpus operators on small tables made up for these tests, odd rows included."""
 
+import json
 import random
 import zlib
 
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 
 from orderstrata.llm.components import connected_components
 from orderstrata.llm.decontamination import benchmark_matches
+from orderstrata.llm.html_tree import read_html
 from orderstrata.llm.importance_resampling import kth_largest, resample_documents
 from orderstrata.llm.language_mixture import identify_languages
 from orderstrata.llm.near_duplicates import near_duplicates
 from orderstrata.llm.packing import pack_documents
-from orderstrata.llm.page_templates import extract_main_text
+from orderstrata.llm.page_templates import constant_part, extract_main_text, merge, outline
 from orderstrata.llm.quality_rules import judge_documents
 from orderstrata.llm.token_matrices import pack_token_matrices, read_documents
 from orderstrata.llm.tokens import TextEncoder, tokenizer_file
@@ -137,6 +139,25 @@ def test_main_text_of_a_page(spark):
     assert found == {1: "A & B\nOne\nTwo three", 2: "", 3: "", 4: "Text x", 5: "Text y"}
 
 
+def test_only_text_on_most_pages_is_template(spark):
+    page = "<body><div class=top>Always here</div><div id=post-{0} class='post-{0} entry'><p>Text {0}</p>{1}</div></body>"
+    only = "<table><tr><td>Once</td></tr></table>"
+    rows = [(k, f"http://a.b/{k}", page.format(k, only if k == 3 else "<p>Few</p>" if k < 2 else "")) for k in range(6)]
+    rows += [(k, f"http://copies.b/{k}", page.format(1, "")) for k in (10, 11)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
+    found = {r["page_id"]: r["text"] for r in extract_main_text(pages).collect()}
+    assert found == {0: "Text 0\nFew", 1: "Text 1\nFew", 2: "Text 2", 3: "Text 3\nOnce", 4: "Text 4", 5: "Text 5",
+                     10: "Always here\nText 1", 11: "Always here\nText 1"}
+
+
+def test_templates_do_not_grow_with_their_pages():
+    tree = outline(read_html("<p>Same<p>Text"))
+    for k in range(3000):
+        tree = merge(tree, outline(read_html(f"<p>{'Same' if k % 5 < 3 else 'Other'}<p id=p{k}>Text {k}")))
+    assert len(json.dumps(tree)) < 20_000
+    assert [len(child[1]) for child in constant_part(tree, 3001)[2]] == [1]
+
+
 def test_lists_are_read_as_of_the_fetch(spark):
     entries = spark.createDataFrame([("l", "Bad.org", True, 10), ("l", "bad.org", False, 20), ("m", "ok.org/ads", True, 5), (None, "x", True, 1)],
                                     "list_name string, pattern string, listed boolean, t long")
