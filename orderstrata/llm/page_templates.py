@@ -31,6 +31,7 @@ respond search share sharing sidebar signup social sponsor sponsored subscribe t
 _WORD = re.compile("[a-z]+")
 MERGE_GROUPS = 64
 LEAST_PAGES = 2  # text on fewer pages is no template
+LEAST_PAGES_IN_ARTICLE = 5  # a paragraph of the article itself may well be the same on a few pages
 KEPT_PAGES = 100  # a node keeps the counts of about as many texts as so many pages have
 
 
@@ -160,34 +161,35 @@ def _template(text: str | None) -> list | None:
 def main_text(page: str | None, template: list | None) -> str:
     """The blocks of the article, one per line.
 
-    Where a page marks its article (``article`` or ``main``), that is the slot that counts, whole,
-    since a paragraph may well be the same on several pages. Elsewhere all text outside the template
-    counts, unless most of it is links. A page that holds nothing but template is one of many
-    copies and has no slots to tell apart; then only the parts beside the article are left out.
+    All text outside the template counts: where a page marks its article (``article`` or ``main``), all
+    such text inside it, elsewhere that of the whole page, unless most of it is links. A page that
+    holds nothing but template is one of many copies and has no slots to tell apart; then only the
+    parts beside the article are left out.
     """
     root = read_html(page)
     marked = _outermost(root, ("article",)) or _outermost(root, ("main",))
-    if marked:
-        return "\n".join(x for element in marked for x in blocks(element, lambda e: beside_article(e, True)))
+    constant: set[tuple[int, str]] = set()
+    if template:
+        _find_constant(root, template, LEAST_PAGES_IN_ARTICLE if marked else LEAST_PAGES, constant)
 
     def skip(element: Element) -> bool:
-        return beside_article(element) or _mostly_links(element)
+        return beside_article(element, True) if marked else beside_article(element) or _mostly_links(element)
 
-    constant: set[tuple[int, str]] = set()
-    if template:
-        _find_constant(root, template, constant)
-    return "\n".join(blocks(root, skip, constant) or blocks(root, skip))
+    def read(without) -> list[str]:
+        return [x for element in marked or [root] for x in blocks(element, skip, without)]
+
+    return "\n".join(read(constant) or read(()))
 
 
-def _find_constant(element: Element, node: list, found: set[tuple[int, str]]) -> None:
+def _find_constant(element: Element, node: list, least_pages: int, found: set[tuple[int, str]]) -> None:
     """Find the page's blocks that are template, each as its element's ``id()`` and its text."""
     children = {child[0]: child for child in node[2]}
     for part in own_blocks(element):
         if isinstance(part, str):
-            if xxh64_hexdigest(part) in node[1]:
+            if node[1] and node[1].get(xxh64_hexdigest(part), 0) >= least_pages:
                 found.add((id(element), part))
         elif part.label in children:
-            _find_constant(part, children[part.label], found)
+            _find_constant(part, children[part.label], least_pages, found)
 
 
 def _outermost(element: Element, tags: tuple) -> list[Element]:

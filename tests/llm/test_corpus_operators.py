@@ -3,6 +3,7 @@
 import json
 import random
 import zlib
+from functools import reduce
 
 import numpy as np
 import pytest
@@ -15,7 +16,7 @@ from orderstrata.llm.importance_resampling import kth_largest, resample_document
 from orderstrata.llm.language_mixture import identify_languages
 from orderstrata.llm.near_duplicates import near_duplicates
 from orderstrata.llm.packing import pack_documents
-from orderstrata.llm.page_templates import constant_part, extract_main_text, merge, outline
+from orderstrata.llm.page_templates import constant_part, extract_main_text, main_text, merge, outline
 from orderstrata.llm.quality_rules import judge_documents
 from orderstrata.llm.token_matrices import pack_token_matrices, read_documents
 from orderstrata.llm.tokens import TextEncoder, tokenizer_file
@@ -150,6 +151,15 @@ def test_only_text_on_most_pages_is_template(spark):
                      10: "Always here\nText 1", 11: "Always here\nText 1"}
 
 
+def test_template_text_inside_an_article_is_left_out():
+    page = "<nav>Menu</nav><article><h1>Title {0}</h1><p>Text {0}</p><p>{1}</p><div class=x>Read our daily letter</div></article>"
+    pages = [page.format(k, "Same" if k < 4 else "Other") for k in range(8)]
+    template = constant_part(reduce(merge, [outline(read_html(p)) for p in pages]), len(pages))
+    assert [main_text(p, template) for p in pages[3:5]] == ["Title 3\nText 3\nSame", "Title 4\nText 4\nOther"]
+    few = constant_part(reduce(merge, [outline(read_html(p)) for p in pages[:3]]), 3)
+    assert main_text(pages[0], few) == "Title 0\nText 0\nSame\nRead our daily letter"
+
+
 def test_templates_do_not_grow_with_their_pages():
     tree = outline(read_html("<p>Same<p>Text"))
     for k in range(3000):
