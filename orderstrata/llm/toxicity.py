@@ -36,7 +36,6 @@ NEAR = 5  # words
 STEM_LENGTHS = (4, 5, 6)
 FOLDS = 5
 TRAINING_TEXTS = 20_000  # about so many labelled texts are learned from
-LEXICON_SIZE = 50_000
 LEAST_TOXIC_TEXTS = 3
 KNOWN_WORDS = 500_000
 STRONG = 2.0  # log-odds from which a word counts as toxic
@@ -69,7 +68,8 @@ class Lexicon:
 
 def learn_lexicon(teachers: DataFrame) -> Lexicon:
     """Count stems in the labelled texts (``fold, toxic, text``): first those of toxic texts, then
-    how often clean texts hold the same ones."""
+    how often clean texts hold the same ones. Rare stems count too: the number of labelled texts
+    bounds the lexicon."""
 
     def count(wanted):
         def run(frames):
@@ -88,7 +88,7 @@ def learn_lexicon(teachers: DataFrame) -> Lexicon:
         per_fold = [F.sum(F.when(F.col("fold") == k, F.col("n")).otherwise(0)) for k in range(FOLDS)]
         return found.groupBy("stem").agg(F.sum("n").alias("n"), F.array(*per_fold).alias("folds"))
 
-    toxic = by_stem(1).filter(F.col("n") >= LEAST_TOXIC_TEXTS).orderBy(F.desc("n"), "stem").limit(LEXICON_SIZE).collect()
+    toxic = by_stem(1).filter(F.col("n") >= LEAST_TOXIC_TEXTS).collect()
     counts = {row["stem"]: np.array([[0] * FOLDS, row["folds"]], float) for row in toxic}
     if counts:
         for row in by_stem(0, frozenset(counts)).collect():

@@ -4,6 +4,7 @@ import json
 import random
 import zlib
 from functools import reduce
+from itertools import islice, product
 
 import numpy as np
 import pytest
@@ -20,7 +21,7 @@ from orderstrata.llm.page_templates import constant_part, extract_main_text, mai
 from orderstrata.llm.quality_rules import judge_documents
 from orderstrata.llm.token_matrices import pack_token_matrices, read_documents
 from orderstrata.llm.tokens import TextEncoder, tokenizer_file
-from orderstrata.llm.toxicity import score_toxicity
+from orderstrata.llm.toxicity import learn_lexicon, score_toxicity
 from orderstrata.llm.url_lists import judge_captures
 
 DOCS = "doc_id long, text string, lang string, kept string"  # the last clashes with a result
@@ -190,6 +191,13 @@ def test_languages_and_toxicity_on_held_out_texts(spark):
     assert all(scores[k] == (k % 5 == 0) for k in range(300)) and scores[900] == 0
 
 
+def test_rare_toxic_words_enter_a_large_lexicon(spark):
+    common = " ".join(map("".join, islice(product("abcdefghijklmnopqrstuvwxyz", repeat=4), 26_000)))  # two stems each
+    rows = [(k, 1, common + (" zzrare" if k < 3 else "")) for k in range(4)] + [(4, 0, common)]
+    lexicon = learn_lexicon(spark.createDataFrame(rows, "fold int, toxic int, text string"))
+    assert lexicon.counts["zzrare"].sum(axis=1).tolist() == [0, 3]
+
+
 def test_resampling_keeps_what_resembles_the_target(spark):
     rng = random.Random(4)
     rows = [(k, prose(rng, 100) if k < 80 else " ".join(f"{w}%%% |" for w in prose(rng, 100).split())) for k in range(100)]
