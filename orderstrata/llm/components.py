@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from orderstrata.llm.storage import stored
 
 
-def _forest(frames):
-    """Union-find over the links of one partition: each node with its smallest known partner."""
+def spanning_forest(frames):
+    """Union-find over the links `a, b` of all frames: each node with the smallest one it reaches."""
     parent: dict[int, int] = {}
 
     def root(x: int) -> int:
@@ -38,7 +38,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     number of passes grows with the logarithm of the longest chain. A node with
     very many neighbours is reduced by aggregates and joins only.
     """
-    forest = stored(links.select("a", "b").mapInPandas(_forest, "a long, b long").distinct())
+    forest = stored(links.select("a", "b").mapInPandas(spanning_forest, "a long, b long").distinct())
     before = None
     while True:
         now = forest.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

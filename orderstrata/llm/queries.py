@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstrata.llm.decontamination import benchmark_matches
+from orderstrata.llm.embedding_duplicates import embedding_duplicates
+from orderstrata.llm.fill_in_middle import fill_in_middle, restored_text
 from orderstrata.llm.importance_resampling import resample_documents
 from orderstrata.llm.language_mixture import bounded_sample, identify_languages
 from orderstrata.llm.near_duplicates import near_duplicates
@@ -14,6 +16,7 @@ from orderstrata.llm.page_templates import extract_main_text
 from orderstrata.llm.quality_rules import judge_documents
 from orderstrata.llm.token_matrices import pack_token_matrices
 from orderstrata.llm.toxicity import score_toxicity
+from orderstrata.llm.whitening import whiten_embeddings
 from orderstrata.sources.tables import table
 
 
@@ -79,3 +82,20 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_documents(table(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "quality_probability")
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings of one label whose cosine is 0.93 or more."""
+    return embedding_duplicates(table(spark, data_dir, "embeddings"))
+
+
+def rearranged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is cut to fill in its middle, with digests of the output and of the text rebuilt from it."""
+    return fill_in_middle(table(spark, data_dir, "documents")).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored_text(), 256).alias("restored_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on its 16 main components, each of variance one (deviations beyond 64 bits are null)."""
+    return whiten_embeddings(table(spark, data_dir, "embeddings")).withColumn("deviation", F.expr("try_cast(deviation AS BIGINT)"))
