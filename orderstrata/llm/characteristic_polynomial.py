@@ -130,7 +130,8 @@ def nth_root(polynomial: list[int], n: int, bits: int) -> int:
 def null_vector(matrix: np.ndarray, seed: int) -> np.ndarray:
     """A unit vector that the (nearly) singular integer matrix takes to zero, to double precision.
 
-    Two steps of inverse iteration from a random start, in fixed-point arithmetic.
+    Two steps of inverse iteration from a random start, in fixed-point arithmetic. The matrix should be
+    shifted up by as many bits as the result is to be exact to, as one is the least value held.
     """
     a, d, bits = matrix.copy(), len(matrix), GUARD_BITS
     order = np.arange(d)

@@ -101,7 +101,7 @@ def test_polynomials_roots_and_null_spaces_are_exact():
     assert [roots_above(polynomial, v) for v in (0, big, 3 * big - 1, 3 * big)] == [3, 2, 2, 0]
     assert [nth_root(polynomial, n, 4) for n in (1, 2, 3)] == [48 * big, 48 * big, 16 * big]
     for seed in (1, 2):
-        vector = null_vector(turn - np.diag([3 * big] * 4).astype(object), seed)
+        vector = null_vector((turn - np.diag([3 * big] * 4).astype(object)) << 64, seed)
         assert np.abs(turn.astype(float) @ vector / big - 3 * vector).max() < 1e-14
 
 
