@@ -1,4 +1,4 @@
-"""JSON helpers: strict object tests and typed field extraction."""
+"""Strict tests of JSON texts."""
 
 from __future__ import annotations
 
@@ -9,21 +9,6 @@ from pyspark.sql import types as T
 # Text in single quotes and bare NaN are not JSON.
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Fields read from a JSON order record, by key.  A value of another JSON type
-# becomes NULL; a number read as text keeps its digits.
-JSON_ORDER_SCHEMA = T.StructType(
-    [
-        T.StructField("order_id", T.StringType()),
-        T.StructField("customer_id", T.LongType()),
-        T.StructField("product", T.StringType()),
-        T.StructField("unit_price", T.DoubleType()),
-        T.StructField("quantity", T.LongType()),
-        T.StructField("order_date", T.StringType()),
-        T.StructField("revenue", T.DoubleType()),
-        T.StructField("discount_code", T.StringType()),
-    ]
-)
-
 
 def count_values(text: Column) -> Column:
     """How many complete JSON values ``text`` holds when read as an array body.

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 # Unicode-aware white space at either end of a text.
 _EDGE_WS = r"(?U)^\s+|\s+$"
-# A comma outside double quotes: an even number of quotes follows it.
-_COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A cell in double quotes, doubled inside it. Possessive repeats keep long cells linear.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+# A comma and the cell behind it, read from left to right. A quote inside an unquoted cell is text.
+_CELL = rf',({_QUOTED}(?=,|\z)|[^,]*+)'
 BOM = "﻿"
 
 
@@ -39,13 +41,13 @@ def csv_cells(line: Column) -> Column:
     their enclosing quotes and doubled quotes become one.
     """
     raw = F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(
-        F.split(line, _COMMA_OUTSIDE_QUOTES, -1)
+        F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), F.lit(1))
     )
     return F.transform(
         raw,
         lambda c: F.when(
-            c.rlike(r'(?s)^".*"$') & (F.length(c) >= 2),
-            F.replace(F.regexp_extract(c, r'(?s)^"(.*)"$', 1), F.lit('""'), F.lit('"')),
+            c.rlike(rf"\A{_QUOTED}\z"),
+            F.replace(c.substr(F.lit(2), F.length(c) - 2), F.lit('""'), F.lit('"')),
         ).otherwise(c),
     )
 

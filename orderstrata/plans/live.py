@@ -18,6 +18,7 @@ from orderstrata.operators.dedup import pick_one
 from orderstrata.operators.gold import gold_daily_orders
 from orderstrata.plans.joins import broadcast_if_small
 from orderstrata.sources import landing as L
+from orderstrata.sources.json_files import json_records, json_text
 
 TEXT_COLUMNS = list(L.UNION_COLUMNS)
 
@@ -47,18 +48,11 @@ def _headerless_rows(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _json_text_rows(files: DataFrame, lines: DataFrame) -> DataFrame:
-    recs = L.json_records(files, lines)
-    m = F.from_json("rec", "map<string,string>")
-    names = files.select("file_id", F.col("file_name").alias("source_file"))
-    r = recs.withColumn("m", m).join(broadcast_if_small(names), "file_id")
-
     def key(name: str) -> Column:
-        v = F.col("m")[name]
-        for alias in L.ALIASES.get(name, ()):
-            v = F.coalesce(v, F.col("m")[alias])
-        return v
+        return F.coalesce(*[json_text(k, "snboa") for k in (name, *L.ALIASES.get(name, ()))])
 
-    return r.select("file_id", "line_no", *[key(c).alias(c) for c in TEXT_COLUMNS], "source_file")
+    return json_records(files, lines).select(
+        "file_id", "line_no", *[key(c).alias(c) for c in TEXT_COLUMNS], F.col("file_name").alias("source_file"))
 
 
 def live_bronze_view(files: DataFrame, lines: DataFrame, as_of=None) -> DataFrame:

@@ -25,7 +25,7 @@ from orderstrata.operators import quality as Q
 from orderstrata.operators import reports as R
 from orderstrata.operators import validation as V
 from orderstrata.plans import cleaning_job, live, quality_report_job, revenue_gold_job, validation_job
-from orderstrata.sources import commit_log
+from orderstrata.sources import commit_log, json_files
 from orderstrata.sources import landing as L
 from orderstrata.sources.layers import parquet_verify as _parquet_verify
 from orderstrata.sources.tables import table
@@ -128,11 +128,11 @@ def csv_inferred_scan(spark, data_dir):
 
 
 def json_lines_scan(spark, data_dir):
-    return L.json_lines_scan(*_landing(spark, data_dir))
+    return json_files.json_lines_scan(*_landing(spark, data_dir))
 
 
 def json_document_scan(spark, data_dir):
-    return L.json_document_scan(*_landing(spark, data_dir))
+    return json_files.json_document_scan(*_landing(spark, data_dir))
 
 
 def pending_landing_files(spark, data_dir):

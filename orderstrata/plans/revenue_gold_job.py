@@ -14,7 +14,7 @@ from orderstrata.sources.layers import overwrite_layer
 
 def revenue_feed_rows(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Text rows of .csv files whose first line is exactly the revenue header."""
-    csv_files = L._files_with_ext(files, ".csv").select("file_id")
+    csv_files = L.files_with_extension(files, ".csv").select("file_id")
     heads = (
         lines.filter(F.col("line_no") == 1)
         .filter(drop_cr(F.col("line")) == L.REVENUE_HEADER)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC clock, adaptive execution with skew-join
 # splitting, and no web UI.
@@ -69,3 +71,33 @@ def cut_lineage(df):
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out
+
+
+_STORED: list[str] = []
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    The plan behind ``df`` runs once, later jobs start from files that every executor can
+    reach, and Spark knows the table's size when it picks a join. Where
+    ``spark.checkpoint.dir`` is unset (a local session), a temporary folder is used.
+    """
+    spark = df.sparkSession
+    base = shared_checkpoint_dir(spark)
+    if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        base = tempfile.mkdtemp(prefix="orderstrata-")
+    path = os.path.join(base, f"table-{uuid.uuid4().hex}")
+    _STORED.append(path)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def remove_stored(spark: SparkSession) -> None:
+    """Delete the tables that ``stored`` wrote in this process; call it once results are written."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    while _STORED:
+        path = jvm.org.apache.hadoop.fs.Path(_STORED.pop())
+        path.getFileSystem(conf).delete(path, True)

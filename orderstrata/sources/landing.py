@@ -3,9 +3,9 @@
 ``files`` has ``file_id, path, file_name, modified_at, ...``; ``lines`` has
 ``file_id, line_no, line`` with ``line_no`` starting at 1.  A file's content is
 its lines in ``line_no`` order.  Everything here works line by line; the only
-per-file state is the first line (the CSV header) and a handful of counts,
-which are computed as aggregates and attached back to the lines by a
-size-checked broadcast join.
+per-file state is the first line (the CSV header) and a handful of counts. One
+scan collects them in a stored table, which all readers join back to the lines;
+Spark broadcasts it while it is small.
 """
 
 from __future__ import annotations
@@ -15,11 +15,9 @@ from collections import OrderedDict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from orderstrata.functions.json import JSON_ORDER_SCHEMA, STRICT, count_values, is_single_object
-from orderstrata.functions.text import BOM, csv_cells, drop_cr, has_value, normalize_name, number, strip_ws
-from orderstrata.plans.joins import broadcast_if_small
+from orderstrata.functions.text import BOM, csv_cells, drop_cr, has_value, normalize_name, number
+from orderstrata.session import stored
 
 SUPPORTED_EXTENSIONS = (".csv", ".json")
 
@@ -66,7 +64,7 @@ def forget_plans() -> None:
     _PLANS.clear()
 
 
-def _per_input(fn):
+def per_input(fn):
     """Build a derived DataFrame once per (files, lines) pair.
 
     Several reports share the same header and JSON facts; handing them one
@@ -104,7 +102,7 @@ def file_routing(files: DataFrame) -> DataFrame:
     )
 
 
-def _files_with_ext(files: DataFrame, *exts: str) -> DataFrame:
+def files_with_extension(files: DataFrame, *exts: str) -> DataFrame:
     cols = [c for c in ("file_id", "file_name", "path", "modified_at", "arrival_batch") if c in files.columns]
     return files.select(*cols, extension_col(F.col("file_name")).alias("extension")).filter(
         F.col("extension").isin(*exts)
@@ -137,7 +135,7 @@ def _renamer(names: Column, alts, target: str, alias_pos: Column, has_target: Co
     return rename
 
 
-def _alias_names(names: Column, aliases: dict = ALIASES) -> Column:
+def alias_names(names: Column, aliases: dict = ALIASES) -> Column:
     """Apply the alias rules to a position-aligned name array.
 
     An alias is renamed only when the canonical name is absent and it is the
@@ -156,32 +154,41 @@ def _alias_names(names: Column, aliases: dict = ALIASES) -> Column:
     return out
 
 
-@_per_input
+@per_input
+def line_counts(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """``file_id, n_lines, n_data, first_line`` per file with lines, from one scan.
+
+    ``n_data`` counts the filled lines after the first.
+    """
+    data = (F.col("line_no") >= 2) & (drop_cr(F.col("line")) != "")
+    return stored(lines.groupBy("file_id").agg(
+        F.count("*").alias("n_lines"), F.count_if(data).alias("n_data"),
+        F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("first_line")))
+
+
+@per_input
 def csv_headers(files: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per .csv file with at least one line, describing its first line.
 
-    Columns: ``file_id, file_name, path, modified_at, has_header,
+    Columns: ``file_id, file_name, path, modified_at, n_data, has_header,
     first_row_cells, names`` (normalised, repeats NULL) and ``aliased`` (after
     the alias rules).  ``names``/``aliased`` describe the first line whether or
     not it is a header; callers decide by ``has_header``.
     """
-    csv_files = _files_with_ext(files, ".csv")
-    first = lines.filter(F.col("line_no") == 1).select("file_id", "line")
-    cells = _first_cells(F.col("line"))
+    csv_files = files_with_extension(files, ".csv")
     keyword = "|".join(HEADER_KEYWORDS)
-    out = (
-        first.join(csv_files, "file_id")
+    return stored(
+        line_counts(files, lines).join(csv_files, "file_id")
         .select(
-            *[c for c in csv_files.columns if c != "extension"],
-            cells.alias("cells"),
+            *[c for c in csv_files.columns if c != "extension"], "n_data",
+            _first_cells(F.col("first_line")).alias("cells"),
         )
         .withColumn("has_header", F.exists("cells", lambda c: F.lower(c).rlike(keyword)))
         .withColumn("first_row_cells", F.size("cells"))
         .withColumn("names", _kept_names(F.transform("cells", normalize_name)))
-        .withColumn("aliased", _alias_names(F.col("names")))
+        .withColumn("aliased", alias_names(F.col("names")))
         .drop("cells")
     )
-    return out
 
 
 def csv_header_sniff(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -244,32 +251,33 @@ def csv_rows(files: DataFrame, lines: DataFrame, headers: DataFrame | None = Non
     body = lines.filter(F.col("line_no") >= (1 if include_first else 2)).select(
         "file_id", "line_no", text.alias("text")
     ).filter(F.col("text") != "")
-    return body.join(broadcast_if_small(headers), "file_id").withColumn("cells", csv_cells(F.col("text")))
+    return body.join(headers, "file_id").withColumn("cells", csv_cells(F.col("text")))
+
 
+def places_of(names: Column, wanted) -> Column:
+    """Where each wanted column stands in a header, counted from 0 and NULL if absent, as one struct per file."""
+    place = {n: F.array_position(names, F.lit(n)).cast("int") for n in wanted}
+    return F.struct(*[F.when(p > 0, p - 1).alias(n) for n, p in place.items()])
 
-def cell_of(names_col: str, name: str) -> Column:
-    """The cell bound to column ``name`` by position, NULL when absent or missing."""
-    pos = F.array_position(F.col(names_col), F.lit(name))
-    return F.when(pos > 0, F.try_element_at(F.col("cells"), pos.cast("int")))
+
+def cell_at(place: str) -> Column:
+    """The cell of a row at a place of ``places_of``, NULL when the column or the cell is missing."""
+    return F.get(F.col("cells"), F.col(place))
 
 
 def union_by_name(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Rows of all headered CSV files, aligned by aliased name, cells as exact text."""
-    h = csv_headers(files, lines).filter("has_header")
-    rows = csv_rows(files, lines, h)
-    return rows.select(
-        *[cell_of("aliased", c).alias(c) for c in UNION_COLUMNS],
-        F.col("file_name").alias("source_file"),
-    )
+    return union_by_name_with_lineage(files, lines).drop("file_id", "line_no")
 
 
 def union_by_name_with_lineage(files: DataFrame, lines: DataFrame) -> DataFrame:
     """``union_by_name`` plus ``file_id`` and ``line_no`` for ordering."""
-    h = csv_headers(files, lines).filter("has_header")
+    h = csv_headers(files, lines).filter("has_header").select(
+        "file_id", "file_name", places_of(F.col("aliased"), UNION_COLUMNS).alias("at"))
     rows = csv_rows(files, lines, h)
     return rows.select(
         "file_id", "line_no",
-        *[cell_of("aliased", c).alias(c) for c in UNION_COLUMNS],
+        *[cell_at(f"at.{c}").alias(c) for c in UNION_COLUMNS],
         F.col("file_name").alias("source_file"),
     )
 
@@ -306,8 +314,8 @@ def _empty_to_null(c: Column) -> Column:
 
 def csv_typed_scan(files: DataFrame, lines: DataFrame, with_lineage: bool = False) -> DataFrame:
     """Priced-order CSV files (exact header, optional ``discount_code``) read against a fixed schema."""
-    csv_files = _files_with_ext(files, ".csv")
-    first = lines.filter(F.col("line_no") == 1).select("file_id", drop_cr(F.col("line")).alias("header"))
+    csv_files = files_with_extension(files, ".csv")
+    first = line_counts(files, lines).select("file_id", drop_cr(F.col("first_line")).alias("header"))
     heads = (
         first.filter(F.col("header").isin(PRICED_HEADER, PRICED_HEADER_DRIFT))
         .join(csv_files, "file_id")
@@ -318,7 +326,7 @@ def csv_typed_scan(files: DataFrame, lines: DataFrame, with_lineage: bool = Fals
         lines.filter(F.col("line_no") >= 2)
         .select("file_id", "line_no", drop_cr(F.col("line")).alias("text"))
         .filter(F.col("text") != "")
-        .join(broadcast_if_small(heads), "file_id")
+        .join(heads, "file_id")
         .withColumn("cells", csv_cells(F.col("text")))
     )
 
@@ -364,187 +372,6 @@ def csv_ragged_rows(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- JSON
-
-@_per_input
-def _json_line_facts(files: DataFrame, lines: DataFrame) -> DataFrame:
-    json_files = _files_with_ext(files, ".json")
-    return (
-        lines.join(broadcast_if_small(json_files.select("file_id")), "file_id", "left_semi")
-        .select("file_id", "line_no", strip_ws(F.col("line")).alias("t"))
-        .withColumn("nonempty", F.col("t") != "")
-        .withColumn("is_obj", is_single_object(F.col("t")))
-        .withColumn("elem_text", F.regexp_replace(F.col("t"), r"\s*,$", ""))
-        .withColumn("is_elem", F.col("t").startswith("{") & is_single_object(F.col("elem_text")))
-        .withColumn("has_comma", F.col("t").endswith(","))
-    )
-
-
-@_per_input
-def json_file_shapes(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per .json file: ``shape`` in (lines, array, object, one_line_array, whole, invalid).
-
-    ``lines``: every non-empty line is one object.  ``array``: ``[`` and ``]``
-    on their own lines with one element per line between them.
-    ``one_line_array``: the whole array on one line.  ``whole``: any other
-    layout that still begins and ends like a JSON document; such files are
-    parsed as one text (as a multi-line JSON reader does).  Everything else
-    is ``invalid``.
-    """
-    json_files = _files_with_ext(files, ".json")
-    facts = _json_line_facts(files, lines)
-    ne = F.col("nonempty")
-    agg = facts.groupBy("file_id").agg(
-        F.count_if(ne).alias("n_nonempty"),
-        F.count_if(ne & F.col("is_obj")).alias("n_obj"),
-        F.count_if(F.col("is_elem")).alias("n_elem"),
-        F.count_if(F.col("is_elem") & F.col("has_comma")).alias("n_elem_comma"),
-        F.count_if(F.col("t") == "[").alias("n_open"),
-        F.count_if(F.col("t") == "]").alias("n_close"),
-        F.min_by("t", F.when(ne, F.col("line_no"))).alias("first_t"),
-        F.max_by("t", F.when(ne, F.col("line_no"))).alias("last_t"),
-        F.max_by("has_comma", F.when(F.col("is_elem"), F.col("line_no"))).alias("last_elem_comma"),
-    )
-    first_t, last_t = F.col("first_t"), F.col("last_t")
-    one_line_array = (
-        (F.col("n_nonempty") == 1) & first_t.startswith("[") & first_t.endswith("]")
-        & F.from_json(first_t, T.ArrayType(T.StringType()), STRICT).isNotNull()
-    )
-    line_array = (
-        (first_t == "[") & (last_t == "]") & (F.col("n_open") == 1) & (F.col("n_close") == 1)
-        & (F.col("n_elem") == F.col("n_nonempty") - 2)
-        & (F.col("n_elem_comma") == F.greatest(F.col("n_elem") - 1, F.lit(0)))
-        & F.coalesce(~F.col("last_elem_comma"), F.lit(True))
-    )
-    json_lines = (F.col("n_nonempty") >= 1) & (F.col("n_obj") == F.col("n_nonempty"))
-    looks_whole = (
-        (first_t.startswith("[") & last_t.endswith("]")) | (first_t.startswith("{") & last_t.endswith("}"))
-    )
-    shape = (
-        F.when(json_lines, "lines")
-        .when(one_line_array, "one_line_array")
-        .when(line_array, "array")
-        .when(looks_whole, "whole")
-        .otherwise("invalid")
-    )
-    return (
-        json_files.select("file_id", "file_name")
-        .join(agg, "file_id", "left")
-        .select("file_id", "file_name", F.coalesce(shape, F.lit("invalid")).alias("shape"))
-    )
-
-
-def _assemble_whole(lines: DataFrame, shapes: DataFrame) -> DataFrame:
-    """Text of each ``whole``-shaped file (lines joined in order) and whether it is one JSON value.
-
-    Only files whose layout cannot be judged line by line reach this step; a
-    JSON document of that kind is not splittable and is read as one text.
-    """
-    return (
-        lines.join(shapes.filter(F.col("shape") == "whole").select("file_id"), "file_id", "left_semi")
-        .groupBy("file_id")
-        .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))),
-                                      lambda s: s["line"]), "\n").alias("doc"))
-        .withColumn("doc", strip_ws(F.col("doc")))
-        .withColumn("whole_ok", F.coalesce(count_values(F.col("doc")), F.lit(0)) == 1)
-    )
-
-
-@_per_input
-def json_records(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row per JSON record of each valid .json file.
-
-    Columns: ``file_id, line_no, shape, rec`` (the record's JSON text).
-    ``line_no`` orders records within a file.  Files of shape ``whole`` are
-    assembled from their lines and parsed once; the result decides whether
-    they are one document.
-    """
-    shapes = broadcast_if_small(json_file_shapes(files, lines))
-    facts = _json_line_facts(files, lines).join(shapes, "file_id")
-    line_recs = facts.filter(
-        ((F.col("shape") == "lines") & F.col("is_obj")) | ((F.col("shape") == "array") & F.col("is_elem"))
-    ).select("file_id", "line_no", "shape", F.when(F.col("shape") == "lines", F.col("t"))
-             .otherwise(F.col("elem_text")).alias("rec"))
-    one_line = facts.filter((F.col("shape") == "one_line_array") & F.col("nonempty")).select(
-        "file_id", "shape", F.posexplode(F.from_json("t", T.ArrayType(T.StringType()), STRICT)).alias("pos", "rec")
-    ).select("file_id", (F.col("pos") + 1).cast("long").alias("line_no"), "shape", "rec")
-    whole_docs = _assemble_whole(lines, shapes).filter("whole_ok")
-    whole_obj = whole_docs.filter(F.col("doc").startswith("{")).select(
-        "file_id", F.lit(1).cast("long").alias("line_no"), F.lit("object").alias("shape"), F.col("doc").alias("rec")
-    )
-    whole_arr = whole_docs.filter(F.col("doc").startswith("[")).select(
-        "file_id", F.lit("array").alias("shape"),
-        F.posexplode(F.from_json("doc", T.ArrayType(T.StringType()), STRICT)).alias("pos", "rec"),
-    ).select("file_id", (F.col("pos") + 1).cast("long").alias("line_no"), "shape", "rec")
-    return (
-        line_recs.select("file_id", F.col("line_no").cast("long"), "shape", "rec")
-        .unionByName(one_line).unionByName(whole_obj).unionByName(whole_arr)
-    )
-
-
-@_per_input
-def json_valid_files(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """``file_id, shape, valid, is_document`` for every .json file.
-
-    ``whole`` files are valid only when their assembled text is one JSON value.
-    """
-    shapes = json_file_shapes(files, lines)
-    whole_ok = _assemble_whole(lines, shapes).select("file_id", "whole_ok")
-    s = F.col("shape")
-    return shapes.join(whole_ok, "file_id", "left").select(
-        "file_id", "file_name", "shape",
-        (s.isin("lines", "array", "one_line_array") | ((s == "whole") & F.coalesce(F.col("whole_ok"), F.lit(False))))
-        .alias("valid"),
-    )
-
-
-def typed_json(rec: Column) -> Column:
-    return F.from_json(rec, JSON_ORDER_SCHEMA, STRICT)
-
-
-def _json_scan_select(recs: DataFrame, files: DataFrame) -> DataFrame:
-    names = files.select("file_id", F.col("file_name").alias("source_file"))
-    r = recs.withColumn("r", typed_json(F.col("rec"))).join(broadcast_if_small(names), "file_id")
-    return r.select(
-        "r.order_id", "r.customer_id", "r.product", "r.unit_price", "r.quantity",
-        "r.order_date", "r.revenue", "source_file",
-    )
-
-
-def json_lines_scan(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Records of JSON Lines files (every non-empty line one object)."""
-    recs = json_records(files, lines).filter(F.col("shape") == "lines")
-    return _json_scan_select(recs, files)
-
-
-def json_document_scan(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Records of .json files whose whole content is one array of objects or one object.
-
-    A JSON Lines file with exactly one object is also one document.
-    """
-    recs = json_records(files, lines)
-    single_line = (
-        recs.filter(F.col("shape") == "lines")
-        .groupBy("file_id").agg(F.count("*").alias("n"), F.first("rec").alias("rec"))
-        .filter(F.col("n") == 1)
-        .select("file_id", F.lit(1).cast("long").alias("line_no"), F.lit("object").alias("shape"), "rec")
-    )
-    docs = recs.filter(F.col("shape") != "lines").unionByName(single_line)
-    return _json_scan_select(docs, files)
-
-
-@_per_input
-def json_file_keys(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """``file_id, keys``: the normalised keys found in any record of each .json file."""
-    recs = json_records(files, lines)
-    return (
-        recs.select("file_id", F.explode(F.json_object_keys("rec")).alias("k"))
-        .select("file_id", normalize_name(F.col("k")).alias("k"))
-        .groupBy("file_id")
-        .agg(F.collect_set("k").alias("keys"))
-    )
-
-
 def has_column_after_alias(names: Column, target: str) -> Column:
     """True when ``target`` is present in ``names`` itself or through one of its aliases."""
     alts = ALIASES.get(target, ())
