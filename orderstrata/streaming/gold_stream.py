@@ -1,76 +1,103 @@
 """Live daily Gold kept current as Bronze rows arrive.
 
-Between batches the job stores the latest record per order id.  Batch N
-merges its rows into that state, finds the days it touches (new days and
-the days orders left) and rebuilds only those Gold rows; a day left
-without orders disappears.  State and Gold of batch N are written to their
-own ``batch_id=N`` folders and batch N reads the newest folder before N, so
-no path is overwritten while it is read and a replayed batch repeats the
-same work.
+Two change logs lie between the batches: the latest record per order id, in hash buckets, and the
+orders of each month. A batch looks up its own ids only, stores the records it replaces, marks orders
+that left a day, and rebuilds the Gold rows of the days it touched. What it writes grows with
+the batch, not with all orders. A day left without orders has no Gold row.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderstrata.operators.dedup import BRONZE_COLUMNS, dedup_keep_latest, with_order_time
+from orderstrata.operators.gold import gold_daily_orders
 from orderstrata.plans.joins import release_persisted
 from orderstrata.sources.landing import forget_plans
-from orderstrata.operators.dedup import BRONZE_COLUMNS, dedup_keep_latest, pick_one
-from orderstrata.operators.gold import gold_daily_orders
-from orderstrata.sources.layers import existing_layer
-from orderstrata.streaming.landing_stream import batch_dir
+from orderstrata.streaming.change_log import ChangeLog
+from orderstrata.streaming.landing_stream import batch_dir, read_batches
 
 ORDER = ["order_time", "ingestion_timestamp", "source_file", "line_no"]
+BUCKETS = 64  # hash buckets of the order ids; each should fit in a task
+
+
+RECORD = ("order_id string, order_time timestamp, order_date string, customer_id long, product string, unit_price double, "
+          "quantity long, discount_code string, ingestion_timestamp timestamp, source_file string, line_no long, bucket int")
+MEMBER = "order_id string, order_time timestamp, present boolean, month int"
+DAY = "date date, order_ids string, total_orders long, last_processed string, month int"
+
+
+def _month(time: str) -> Column:
+    return (F.year(time) * 100 + F.month(time)).cast("int")
+
+
+class GoldState:
+    """The stored state behind streaming Gold, under one folder."""
 
+    def __init__(self, spark: SparkSession, work_dir: str):
+        self.orders = ChangeLog(spark, f"{work_dir}/orders", RECORD, "order_id", "bucket")
+        self.members = ChangeLog(spark, f"{work_dir}/members", MEMBER, "order_id", "month")
+        self.gold = ChangeLog(spark, f"{work_dir}/gold", DAY, "date", "month")
+        self.loads = f"{work_dir}/loads"
 
-def latest_version(spark: SparkSession, root: str, before: int) -> DataFrame | None:
-    """The newest ``batch_id=M`` folder with ``M < before`` under ``root``."""
-    df = existing_layer(spark, root)
-    if df is None or "batch_id" not in df.columns:
-        return None
-    ids = [r[0] for r in df.select("batch_id").distinct().filter(F.col("batch_id") < before).collect()]
-    if not ids:
-        return None
-    return df.filter(F.col("batch_id") == max(ids)).drop("batch_id")
-
-
-def upsert_gold(state: DataFrame | None, gold: DataFrame | None, batch: DataFrame):
-    """New (state, gold) after merging one batch of Bronze rows."""
-    fresh = dedup_keep_latest(batch)
-    if state is None:
-        merged = fresh
-        old_days = fresh.select(F.to_date("order_time").alias("date")).limit(0)
-    else:
-        touched = fresh.select("order_id").distinct()
-        old_days = state.join(touched, state["order_id"].eqNullSafe(touched["order_id"]), "left_semi") \
-            .select(F.to_date("order_time").alias("date"))
-        merged = pick_one(state.unionByName(fresh), ["order_id"], ORDER, latest=True)
-    merged = merged.select(*fresh.columns)
-    # At most one row per calendar day touched, so the broadcast stays small at any data size.
-    days = old_days.unionByName(fresh.select(F.to_date("order_time").alias("date"))).distinct()
-    rebuilt = gold_daily_orders(merged.join(F.broadcast(days), F.to_date("order_time") == days["date"], "left_semi"))
-    if gold is None:
-        new_gold = rebuilt
-    else:
-        new_gold = gold.join(F.broadcast(days), "date", "left_anti").unionByName(rebuilt)
-    return merged, new_gold
+
+def load_changes(rows: DataFrame, stored_times: DataFrame) -> DataFrame:
+    """Per load of a batch: its rows, the ids it stores for the first time and those whose record it replaces.
+
+    ``stored_times`` has the ``order_id`` and ``stored_time`` of the ids stored before. Loads are taken in
+    the order of their ``ingestion_timestamp``; on equal order times the later one wins.
+    """
+    timed = with_order_time(rows.select("order_id", "order_date", "ingestion_timestamp"))
+    sizes = timed.groupBy("ingestion_timestamp").agg(F.count("*").alias("load_rows"))
+    best = timed.filter("order_time is not null").groupBy("order_id", "ingestion_timestamp").agg(F.max("order_time").alias("time"))
+    known = best.join(stored_times.withColumnRenamed("order_id", "id"), F.col("order_id").eqNullSafe(F.col("id")), "left")
+    earlier = Window.partitionBy("order_id").orderBy("ingestion_timestamp").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.greatest("stored_time", F.max("time").over(earlier))
+    counts = known.withColumn("before", before).groupBy("ingestion_timestamp").agg(
+        F.count_if(F.col("before").isNull()).alias("new_ids"), F.count_if(F.col("time") >= F.col("before")).alias("replaced_ids"))
+    return sizes.join(counts, "ingestion_timestamp", "left").fillna(0, ["new_ids", "replaced_ids"])
+
+
+def upsert_batch(state: GoldState, batch: DataFrame, batch_id: int) -> None:
+    """Merge one batch of Bronze rows into the stored state and Gold."""
+    fresh = dedup_keep_latest(batch).withColumn(
+        "bucket", F.pmod(F.xxhash64("order_id"), F.lit(BUCKETS)).cast("int")).persist(StorageLevel.MEMORY_AND_DISK)
+    held = state.orders.read(batch_id, fresh.select("bucket").distinct())
+    if held is None:
+        held = fresh.limit(0)
+    # Structs compare field by field, so the later record of an order is the greater one.
+    old = held.select(F.col("order_id").alias("id"), F.struct(*ORDER).alias("old"))
+    both = fresh.join(old, F.col("order_id").eqNullSafe(F.col("id")), "left").persist(StorageLevel.MEMORY_AND_DISK)
+    load_changes(batch, both.filter("old is not null").select("order_id", F.col("old.order_time").alias("stored_time"))) \
+        .write.mode("overwrite").parquet(batch_dir(state.loads, batch_id))
+    changed = both.filter(F.col("old").isNull() | (F.struct(*ORDER) > F.col("old"))).persist(StorageLevel.MEMORY_AND_DISK)
+    state.orders.append(batch_id, changed.select(*fresh.columns))
+
+    now = changed.select("order_id", "order_time", F.lit(True).alias("present"), _month("order_time").alias("month"))
+    gone = changed.filter("old is not null").select(
+        "order_id", F.col("old.order_time").alias("order_time"), F.lit(False).alias("present"), _month("old.order_time").alias("month"),
+        _month("order_time").alias("new_month"))
+    state.members.append(batch_id, now.unionByName(gone.filter("month <> new_month").drop("new_month")))
+    # At most one row per calendar day touched, so these stay small at any data size.
+    days = now.unionByName(gone.drop("new_month")).select(F.to_date("order_time").alias("date"), "month").distinct().persist()
+    orders = state.members.read(batch_id + 1, days.select("month").distinct()).filter("present")
+    rebuilt = gold_daily_orders(orders.withColumn("date", F.to_date("order_time")).join(F.broadcast(days), "date", "left_semi"))
+    state.gold.append(batch_id, days.join(rebuilt, "date", "left"))
+    for cached in (fresh, both, changed, days):
+        cached.unpersist()
 
 
 def run_gold_stream(spark: SparkSession, bronze_glob: str, work_dir: str, checkpoint: str,
-                    schema: T.StructType, files_per_trigger: int = 1) -> None:
-    """Consume delivered Bronze files in order and keep ``work_dir/gold`` current."""
-    state_root, gold_root = f"{work_dir}/state", f"{work_dir}/gold"
+                    schema: T.StructType, files_per_trigger: int = 1000) -> None:
+    """Consume delivered Bronze files in order and keep the Gold under ``work_dir`` current."""
+    state = GoldState(spark, work_dir)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         batch = batch.select(*BRONZE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-        state = latest_version(spark, state_root, batch_id)
-        gold = latest_version(spark, gold_root, batch_id)
-        new_state, new_gold = upsert_gold(state, gold, batch)
-        new_state.write.mode("overwrite").parquet(batch_dir(state_root, batch_id))
-        new_gold.write.mode("overwrite").parquet(batch_dir(gold_root, batch_id))
+        upsert_batch(state, batch, batch_id)
         batch.unpersist()
         release_persisted()
         forget_plans()
@@ -86,4 +113,15 @@ def run_gold_stream(spark: SparkSession, bronze_glob: str, work_dir: str, checkp
 
 
 def current_gold(spark: SparkSession, work_dir: str) -> DataFrame | None:
-    return latest_version(spark, f"{work_dir}/gold", 1 << 62)
+    """Daily Gold after all batches."""
+    gold = GoldState(spark, work_dir).gold.read(1 << 62)
+    return None if gold is None else gold.filter("total_orders is not null").select("date", "order_ids", "total_orders", "last_processed")
+
+
+def state_growth(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Per load: its rows, the ids it added and replaced in the stored state, and the ids stored after it."""
+    loads = read_batches(spark, f"{work_dir}/loads").groupBy("ingestion_timestamp").agg(
+        *[F.sum(c).alias(c) for c in ("load_rows", "new_ids", "replaced_ids")])
+    # One row per load: a running sum over them is small.
+    total = F.sum("new_ids").over(Window.orderBy("ingestion_timestamp"))
+    return loads.select("ingestion_timestamp", "load_rows", "new_ids", "replaced_ids", total.alias("state_rows"))
