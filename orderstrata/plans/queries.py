@@ -279,12 +279,9 @@ def live_dedup_effect(spark, data_dir):
 
 # ------------------------------------------------------------------ stored layers
 
-def _stored(spark, data_dir, prefix: str, columns: list[str], layers=None):
-    from pyspark.sql import functions as F
-    res = Q.all_layer_results(_stored_layers(spark, data_dir), DEFAULT_AS_OF)
-    if layers:
-        res = res.filter(F.col("layer").isin(*layers))
-    return res.filter(F.col("check_name").startswith(prefix)).select("layer", "check_name", *columns)
+def _stored(spark, data_dir, prefix: str, columns: list[str]):
+    res = Q.all_layer_results(_stored_layers(spark, data_dir), DEFAULT_AS_OF, (prefix,))
+    return res.select("layer", "check_name", *columns)
 
 
 def check_row_count(spark, data_dir):
@@ -316,10 +313,8 @@ def check_schema(spark, data_dir):
 
 
 def check_rejection_reasons(spark, data_dir):
-    from pyspark.sql import functions as F
-    res = Q.all_layer_results(_stored_layers(spark, data_dir), DEFAULT_AS_OF)
-    return res.filter(F.col("check_name").isin("rejection_reason_completeness", "clean_validation")).select(
-        "layer", "check_name", "failed", "status")
+    names = ("rejection_reason_completeness", "clean_validation")
+    return Q.all_layer_results(_stored_layers(spark, data_dir), DEFAULT_AS_OF, names).select("layer", "check_name", "failed", "status")
 
 
 def check_layer_readable(spark, data_dir):

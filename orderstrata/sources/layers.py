@@ -29,7 +29,18 @@ def try_read_layer(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT):
         df.schema  # resolves the files now
         return df, None
     except Exception as exc:  # any failure to read the layer is reported, not raised
-        return None, ("table_read", f"The files at {path} are unreadable: {exc}")
+        return None, ("delta_read", f"{path} is no readable table: {exc}")
+
+
+def read_in_full(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT):
+    """As ``try_read_layer``, but every value is read once: damage inside a file counts as well."""
+    df, problem = try_read_layer(spark, path, fmt)
+    if problem is None:
+        try:
+            df.write.format("noop").mode("overwrite").save()
+        except Exception as exc:  # whatever stops the read is the layer's fault and is reported
+            return None, ("delta_read", f"{path} cannot be read in full: {str(exc).splitlines()[0]}")
+    return df, problem
 
 
 def existing_layer(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame | None:

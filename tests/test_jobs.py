@@ -11,7 +11,7 @@ from orderstrata.plans.cleaning_job import run_clean_people
 from orderstrata.plans.revenue_gold_job import run_build_revenue_gold
 from orderstrata.plans.validation_job import run_validation
 from orderstrata.sources.layers import read_gold_by_day, read_layer, write_gold_by_day
-from orderstrata.streaming.gold_stream import upsert_gold
+from orderstrata.streaming.gold_stream import GoldState, current_gold, upsert_batch
 
 AS_OF = "2025-07-01 00:00:00"
 
@@ -92,11 +92,12 @@ def test_gold_range_reads_only_its_days(spark, tmp_path):
     assert G.gold_date_range(G.gold_days(gold), "2024-02-28").count() == 1
 
 
-def test_stream_gold_day_left_empty(spark):
+def test_stream_gold_day_left_empty(spark, tmp_path):
+    state = GoldState(spark, str(tmp_path))
     batch1 = bronze(spark, [{"order_id": "1", "order_date": "2024-01-01"},
                             {"order_id": "2", "order_date": "2024-01-02"}])
-    state, gold = upsert_gold(None, None, batch1)
+    upsert_batch(state, batch1, 0)
     batch2 = bronze(spark, [{"order_id": "1", "order_date": "2024-01-03", "line_no": 5}])
-    state2, gold2 = upsert_gold(state, gold, batch2)
-    got = sorted((r.date.isoformat(), r.order_ids) for r in gold2.collect())
+    upsert_batch(state, batch2, 1)
+    got = sorted((r.date.isoformat(), r.order_ids) for r in current_gold(spark, str(tmp_path)).collect())
     assert got == [("2024-01-02", "2"), ("2024-01-03", "1")]

@@ -3,6 +3,7 @@
 from helpers import by_key, landing
 
 from orderstrata.operators import admission as A
+from orderstrata.sources import json_files as J
 from orderstrata.sources import landing as L
 
 # Made-up landing folder covering the awkward cases a real folder holds.
@@ -73,12 +74,12 @@ def test_union_typed_headerless_ragged(spark):
 
 def test_json_shapes(spark):
     files, lines = landing(spark, FOLDER)
-    jl = L.json_lines_scan(files, lines).collect()
+    jl = J.json_lines_scan(files, lines).collect()
     assert sorted(r.order_id for r in jl) == ["14", "15"]
     q = {r.order_id: r for r in jl}
     assert q["14"].quantity is None  # a JSON string is not a number
     assert q["15"].unit_price == 2.0
-    docs = sorted(r.order_id for r in L.json_document_scan(files, lines).collect())
+    docs = sorted(r.order_id for r in J.json_document_scan(files, lines).collect())
     assert docs == ["16", "17", "18"]
 
 
