@@ -15,6 +15,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 RAW = frozenset("script style textarea title template noscript iframe svg math".split())
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt
 ruby s samp small span strike strong sub sup time tt u var""".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+DEEPEST = 150  # elements nested deeper than this dissolve into the one above them
 CLOSES_P = frozenset("""address article aside blockquote center details dialog div dl fieldset figcaption figure footer
 form h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p pre section summary table ul""".split())
 #: An opening tag ends an open element of these names, unless one of the others lies between.
@@ -26,7 +28,7 @@ ENDS = {"li": (("li",), ("ul", "ol", "menu")), "dt": (("dt", "dd"), ("dl",)), "d
 class Element:
     """A structural element: ``parts`` holds text and child elements in page order.
 
-    ``names`` has its classes, id and role. ``label`` tells what kind of element it is, so it leaves out
+    ``names`` has its classes, id and role; ids of headings and paragraphs only name their subject. ``label`` tells what kind of element it is, so it leaves out
     ids and numbers, which often differ from page to page (``post-17``).
     """
 
@@ -44,7 +46,8 @@ class Element:
 
 def read_html(page: str | None) -> Element:
     """The page's tree. Inline elements dissolve into the text around them, comments, scripts,
-    styles and other raw elements vanish, and missing end tags are supplied."""
+    styles and other raw elements vanish, and missing end tags are supplied. Elements below
+    ``DEEPEST`` levels end a block but are not part of the tree, so it can be walked at any depth of the page."""
     root = Element("root")
     stack = [root]
     page = page or ""
@@ -67,6 +70,8 @@ def read_html(page: str | None) -> Element:
         elif token[1]:
             for k in range(len(stack) - 1, 0, -1):
                 if stack[k].tag == tag:
+                    if len(stack) > DEEPEST:
+                        stack[k].parts.append(Element("break"))
                     del stack[k:]
                     break
         elif tag in RAW:
@@ -80,8 +85,13 @@ def read_html(page: str | None) -> Element:
             if tag in ENDS:
                 _end(stack, *ENDS[tag])
             found = [(name.lower(), (a or b or c).lower()) for name, a, b, c in _NAMES.findall(token[3])] if token[3] else []
-            element = Element(tag, " ".join(x for _, x in found), " ".join(x for name, x in found if name != "id"))
-            stack[-1].parts.append(element)
+            kind = " ".join(x for name, x in found if name != "id")
+            element = Element(tag, kind if tag in HEADINGS or tag == "p" else " ".join(x for _, x in found), kind)
+            if len(stack) > DEEPEST:
+                stack[-1].parts.append(Element("break"))
+                element.parts = stack[-1].parts
+            else:
+                stack[-1].parts.append(element)
             stack.append(element)
             links = 0
     return root

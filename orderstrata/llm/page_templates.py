@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_hexdigest
 
-from orderstrata.llm.html_tree import Element, blocks, own_blocks, read_html
+from orderstrata.llm.html_tree import HEADINGS, Element, blocks, own_blocks, read_html
 from orderstrata.llm.storage import stored
 from orderstrata.llm.text_batches import text_blocks
 
@@ -28,6 +28,8 @@ BESIDE_NAMES = frozenset("""ad ads advert adverts advertisement advertising bann
 comments complementary consent contentinfo cookie cookies disqus footer header login masthead menu modal nav
 navbar navigation newsletter notice notices popup promo promoted promotion recommended related replies reply
 respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget widgets""".split())
+#: Words that tell that a "header" is the article's own, as in ``article-header``.
+ARTICLE_NAMES = frozenset("article content entry headline page post recipe story title".split())
 _WORD = re.compile("[a-z]+")
 MERGE_GROUPS = 64
 LEAST_PAGES = 2  # text on fewer pages is no template
@@ -39,7 +41,15 @@ def beside_article(element: Element, in_article: bool = False) -> bool:
     if element.tag in BESIDE_TAGS:
         return not (in_article and element.tag == "header")
     return bool(element.names) and element.tag not in ("html", "body", "article", "main") and \
-        not BESIDE_NAMES.isdisjoint(_WORD.findall(element.names))
+        any(map(_names_side_part, element.names.split()))
+
+
+@lru_cache(1 << 16)
+def _names_side_part(name: str) -> bool:
+    """Whether a class, id or role of up to three words marks a part beside the article."""
+    words = set(_WORD.findall(name))
+    found = words & BESIDE_NAMES
+    return bool(found) and len(words) <= 3 and not (found == {"header"} and words & ARTICLE_NAMES)
 
 
 # A template node is [label, most texts on one page, {text hash: pages}, children]; siblings with one label form one node.
@@ -162,34 +172,38 @@ def main_text(page: str | None, template: list | None) -> str:
     """The blocks of the article, one per line.
 
     All text outside the template counts: where a page marks its article (``article`` or ``main``), all
-    such text inside it, elsewhere that of the whole page, unless most of it is links. A page that
+    such text inside it, and every heading there, as recipes or reports share theirs. Where the marked part
+    holds less than half of the page's text (a teaser), and on other pages, that of the whole page counts,
+    unless most of it is links. A page that
     holds nothing but template is one of many copies and has no slots to tell apart; then only the
     parts beside the article are left out.
     """
     root = read_html(page)
-    marked = _outermost(root, ("article",)) or _outermost(root, ("main",))
+    marked = _outermost(root, ("article", "main"))
     constant: set[tuple[int, str]] = set()
+    own: set[tuple[int, str]] = set()  # as constant, but what an article may well share with others stays
     if template:
-        _find_constant(root, template, LEAST_PAGES_IN_ARTICLE if marked else LEAST_PAGES, constant)
-
-    def skip(element: Element) -> bool:
-        return beside_article(element, True) if marked else beside_article(element) or _mostly_links(element)
+        _find_constant(root, template, LEAST_PAGES, constant)
+        _find_constant(root, template, LEAST_PAGES_IN_ARTICLE, own, HEADINGS)
 
-    def read(without) -> list[str]:
-        return [x for element in marked or [root] for x in blocks(element, skip, without)]
+    def read(elements: list[Element], skip, without) -> list[str]:
+        return [x for element in elements for x in blocks(element, skip, without) or blocks(element, skip)]
 
-    return "\n".join(read(constant) or read(()))
+    inside = read(marked, lambda element: beside_article(element, True), own)
+    whole = read([root], lambda element: beside_article(element) or _mostly_links(element), constant)
+    return "\n".join(whole if 2 * sum(map(len, inside)) < sum(map(len, whole)) else inside)
 
 
-def _find_constant(element: Element, node: list, least_pages: int, found: set[tuple[int, str]]) -> None:
-    """Find the page's blocks that are template, each as its element's ``id()`` and its text."""
+def _find_constant(element: Element, node: list, least_pages: int, found: set[tuple[int, str]],
+                   never: frozenset = frozenset()) -> None:
+    """Find the page's blocks that are template, each as its element's ``id()`` and its text, but for those in ``never``."""
     children = {child[0]: child for child in node[2]}
     for part in own_blocks(element):
         if isinstance(part, str):
-            if node[1] and node[1].get(xxh64_hexdigest(part), 0) >= least_pages:
+            if element.tag not in never and node[1] and node[1].get(xxh64_hexdigest(part), 0) >= least_pages:
                 found.add((id(element), part))
         elif part.label in children:
-            _find_constant(part, children[part.label], least_pages, found)
+            _find_constant(part, children[part.label], least_pages, found, never)
 
 
 def _outermost(element: Element, tags: tuple) -> list[Element]:
@@ -218,7 +232,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars`` for every row of ``pages`` (``page_id``, ``url``, ``html``).
 
     White space inside a block becomes one space, character references are decoded, and blocks
-    are joined by line breaks. Null, empty and text-free pages give an empty text. Pages
+    are joined by line breaks. Pages may be nested to any depth. Null, empty and text-free pages give an empty text. Pages
     without a URL share one template. Repeated rows give repeated results; other columns are not read.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
