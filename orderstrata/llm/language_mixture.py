@@ -20,12 +20,19 @@ from orderstrata.llm.text_batches import identified, text_blocks
 WORD = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 TRAINING_TEXTS = 20_000  # about so many labelled texts are learned from
-MAX_TRIGRAMS = 500_000  # the most frequent ones are kept
 SMOOTHING = 0.5
 EM_STEPS = 8
 CACHE_WORDS = 300_000
 
 
+def count_words(text: str) -> Counter:
+    """How often each word occurs, in lower case; a word has at least one letter (``½`` has none)."""
+    words = Counter(WORD.findall(text.lower()))
+    for word in [w for w in words if not w.isalpha() and not any(map(str.isalpha, w))]:
+        del words[word]
+    return words
+
+
 def bounded_sample(labelled: DataFrame, key: str, most: int) -> DataFrame:
     """About ``most`` of the labelled rows, chosen by a hash of their key, or all if there are fewer."""
     share = most / max(labelled.count(), 1)
@@ -33,13 +40,13 @@ def bounded_sample(labelled: DataFrame, key: str, most: int) -> DataFrame:
 
 
 def count_trigrams(labelled: DataFrame) -> pd.DataFrame:
-    """``lang, gram, n`` over the sample's words, each framed by spaces."""
+    """``lang, gram, n`` over the sample's words, each framed by spaces. The sample bounds their number."""
 
     def count(frames):
         found: Counter = Counter()
         for rows in text_blocks(frames):
             for lang, text in zip(rows["lang"], rows["text"]):
-                for word, n in Counter(WORD.findall(text.lower())).items():
+                for word, n in count_words(text).items():
                     word = f"  {word} "
                     for k in range(len(word) - 2):
                         found[lang, word[k:k + 3]] += n
@@ -47,8 +54,7 @@ def count_trigrams(labelled: DataFrame) -> pd.DataFrame:
                            ).astype({"lang": object, "gram": object, "n": "int64"})
 
     grams = labelled.select("lang", "text").dropna().mapInPandas(count, "lang string, gram string, n long")
-    return grams.groupBy("lang", "gram").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "lang", "gram").limit(
-        MAX_TRIGRAMS).toPandas()
+    return grams.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
 
 
 def _codes(text: str, length: int) -> np.ndarray:
@@ -157,7 +163,7 @@ def identify_languages(docs: DataFrame, learn_from: Column, training_texts: int
         for rows in text_blocks(frames):
             if len(known) > CACHE_WORDS:
                 known, table = {}, table[:0]
-            found = [Counter(WORD.findall(text.lower())) if isinstance(text, str) and langs else {}
+            found = [count_words(text) if isinstance(text, str) and langs else {}
                      for text in rows["text"]]
             new = list(set().union(*found).difference(known))
             if new:

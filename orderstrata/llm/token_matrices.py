@@ -79,6 +79,8 @@ def pack_token_matrices(docs: DataFrame, file: str | None = None, end_id: int =
 
     def pack(frames):
         encoder = TextEncoder(file)
+        if max(len(encoder.ends_sentence) - 1, end_id) >= 1 << 16:
+            raise ValueError("the vocabulary has ids that do not fit 16 bits")
         first = (TaskContext.get().partitionId() if TaskContext.get() else 0) << 40
         pieces: list[tuple[int, int, np.ndarray]] = []
         held = 0

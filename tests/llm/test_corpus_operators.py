@@ -99,13 +99,20 @@ def test_ids_are_those_of_the_json_tokenizer():
     from tokenizers import Tokenizer
 
     whole = Tokenizer.from_file(tokenizer_file(name="byte_bpe_50k.json"))
-    whole.encode_special_tokens = True
     encoder, rng = TextEncoder(tokenizer_file()), random.Random(1)
     for _ in range(500):
         text = "".join(rng.choice([" ", "\n", "a", "the", "é", "7", ".", "'s", "\t", "\xa0", "<|endoftext|>"]) for _ in range(9))
         assert encoder.ids(text).tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+def test_five_million_spaces_are_packed(spark):
+    encoder = TextEncoder(tokenizer_file())
+    spaces = spark.createDataFrame([(1, "a" + " " * 5_000_000 + "b"), (2, "\n" * 200_000)], "doc_id long, text string")
+    ids = len(encoder.ids("a" + " " * 5_000_000 + "b")) + 1
+    found = pack_documents(spaces).groupBy("doc_id").agg(F.sum("length").alias("n"), F.max("doc_tokens").alias("all")).collect()
+    assert {r["doc_id"]: (r["n"], r["all"]) for r in found} == {1: (ids, ids), 2: (100_001, 100_001)}
+
+
 def test_edited_benchmark_items_are_found(spark, texts):
     rng = random.Random(5)
     items = [prose(rng, 30, [f"w{k}" for k in range(300)]) for _ in range(20)]
@@ -141,6 +148,24 @@ def test_main_text_of_a_page(spark):
     assert found == {1: "A & B\nOne\nTwo three", 2: "", 3: "", 4: "Text x", 5: "Text y"}
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<article><h2 id="how-to-share-files">Share</h2><p>Text</p></article>', "Share\nText"),
+    ('<article><div class="article-header"><h1>Title</h1></div><p>Text</p><div class="share-buttons">No</div></article>', "Title\nText"),
+    ("<main><h1>Headline</h1><article><p>Text</p></article></main>", "Headline\nText"),
+    ("<article>Teaser</article><div><p>The body of the page is elsewhere</p></div>", "Teaser\nThe body of the page is elsewhere"),
+    ("<div>" * 10_000 + "deep" + "</div>" * 10_000 + "<p>after</p>", "deep\nafter"),
+])
+def test_the_whole_article_is_kept(page, text):
+    outline(read_html(page))
+    assert main_text(page, None) == text
+
+
+def test_headings_that_recipes_share_are_kept():
+    pages = [f"<article><h1>Dish {k}</h1><h2>Ingredients</h2><p>Take {k}</p><h2>Method</h2><p>Stir {k}</p></article>" for k in range(8)]
+    template = constant_part(reduce(merge, [outline(read_html(p)) for p in pages]), len(pages))
+    assert main_text(pages[3], template) == "Dish 3\nIngredients\nTake 3\nMethod\nStir 3"
+
+
 def test_only_text_on_most_pages_is_template(spark):
     page = "<body><div class=top>Always here</div><div id=post-{0} class='post-{0} entry'><p>Text {0}</p>{1}</div></body>"
     only = "<table><tr><td>Once</td></tr></table>"
@@ -183,7 +208,7 @@ def test_languages_and_toxicity_on_held_out_texts(spark):
     rng = random.Random(2)
     words = {"aa": ["taloa", "suomi", "kuu", "tuuli"], "bb": ["wrzask", "szczyt", "krzew", "brzeg"]}
     rows = [(k, prose(rng, 40, words["ab"[k % 2] * 2]) + (" you idiotic" if k % 5 == 0 else ""), "ab"[k % 2] * 2) for k in range(300)]
-    docs = spark.createDataFrame([*rows, (900, None, None), (901, "123", "aa")], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame([*rows, (900, None, None), (901, "123 \u00bd \u00b2", "aa")], "doc_id long, text string, lang string")
     found = {r["doc_id"]: r["lang_pred"] for r in identify_languages(docs, F.col("doc_id") < 150).collect()}
     assert all(found[k] == lang for k, _, lang in rows) and found[900] == found[901] == "und"
     labels = spark.createDataFrame([(k, int(k % 5 == 0)) for k in range(300)], "doc_id long, toxic int")
