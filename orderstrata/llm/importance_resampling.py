@@ -1,7 +1,8 @@
 """Select documents that resemble a target corpus by importance resampling.
 
-Two bags of hashed n-grams, one over target texts and one over all raw texts, are generative
-models; the ratio of their likelihoods is a document's importance weight. Gumbel noise added to the
+Bags of hashed n-grams, some over target texts and some over all raw texts, are generative
+models; the ratio of their likelihoods is a document's importance weight. One pair of models sees how
+texts are laid out, the others see words and word pairs, each within one language. Gumbel noise added to the
 log weights and a top-k then draw documents without replacement in proportion to their weights.
 """
 
@@ -13,12 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderstrata.llm.storage import stored
-from orderstrata.llm.text_batches import GOLDEN, TextBatch, identified, mix, text_blocks
+from orderstrata.llm.text_batches import GOLDEN, TextBatch, mix, text_blocks
 
 BUCKETS = 1 << 14
 GRAM = 5  # runs of characters
 PRIOR = 5.0  # occurrences that a bucket needs before its ratio counts for much
 INDEPENDENT = 200  # n-grams that a long text's evidence is worth
+LANGUAGES = 64  # word models; languages beyond so many share one by chance
+WORD_BUCKETS = 1 << 15  # of each word model
+INDEPENDENT_WORDS = 20  # words that a text's wording is worth, as its topic decides on most of them
 REPEATED_WORD = 0  # the bucket of word pairs that repeat one word
 # Letters of any script, capitals A-Z and digits are one kind each, other characters their own.
 _KIND = np.arange(256, dtype=np.uint64)
@@ -51,42 +55,73 @@ def hashed_grams(texts: TextBatch) -> tuple[np.ndarray, np.ndarray]:
             np.concatenate([owner, pair_owner]))
 
 
-def count_grams(docs: DataFrame) -> np.ndarray:
-    """How often each bucket occurs in the texts; tasks send one count per bucket."""
+def hashed_words(texts: TextBatch, language: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bucket and text of every word and word pair; each language has buckets of its own."""
+    at = np.arange(len(texts.words))
+    pairs, first = texts.windows(2)
+    value, owner = np.concatenate([texts.words, pairs]), texts.text_of(np.concatenate([at, first]))
+    return language[owner] * WORD_BUCKETS + (mix(value) % np.uint64(WORD_BUCKETS)).astype(np.int64), owner
+
+
+def _with_language(docs: DataFrame) -> DataFrame:
+    language = F.coalesce(F.pmod(F.xxhash64("lang"), F.lit(LANGUAGES)), F.lit(0)) if "lang" in docs.columns else F.lit(0)
+    return docs.select("doc_id", "text", language.cast("long").alias("language")).filter("doc_id is not null")
+
+
+def count_grams(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """How often each bucket occurs in the texts: layouts, and a row of words per language.
+
+    Tasks send one count per bucket, so the size of the models bounds what the driver gets.
+    """
 
     def count(frames):
-        total = np.zeros(BUCKETS, np.int64)
+        layout, words = np.zeros(BUCKETS, np.int64), np.zeros(LANGUAGES * WORD_BUCKETS, np.int64)
         for rows in text_blocks(frames):
-            total += np.bincount(hashed_grams(TextBatch(rows["text"]))[0], minlength=BUCKETS)
+            texts = TextBatch(rows["text"])
+            layout += np.bincount(hashed_grams(texts)[0], minlength=BUCKETS)
+            found, n = np.unique(hashed_words(texts, rows["language"].to_numpy())[0], return_counts=True)
+            words[found] += n
+        total = np.concatenate([layout, words])
         some = np.flatnonzero(total)
         yield pd.DataFrame({"bucket": some, "n": total[some]})
 
-    counts = identified(docs).mapInPandas(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
-    out = np.zeros(BUCKETS)
+    counts = _with_language(docs).mapInPandas(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    out = np.zeros(BUCKETS + LANGUAGES * WORD_BUCKETS)
     out[counts["bucket"].to_numpy(np.int64)] = counts["n"]
-    return out
+    return out[:BUCKETS], out[BUCKETS:].reshape(LANGUAGES, WORD_BUCKETS)
+
+
+def _log_ratio(wanted: np.ndarray, raw: np.ndarray) -> np.ndarray:
+    """How much likelier each bucket is in the target; 0 where nothing is known of it."""
+    share = wanted.sum(axis=-1, keepdims=True) / np.maximum(raw.sum(axis=-1, keepdims=True), 1)
+    return np.log((wanted + PRIOR) / (raw * share + PRIOR)).astype(np.float32)
 
 
 def importance_weights(docs: DataFrame, target: DataFrame) -> DataFrame:
     """``doc_id, n_grams, log_weight``: log-likelihood of each whole text as target minus as raw text.
 
-    Neighbouring n-grams repeat much of what they say, so a text's mean ratio counts as often as it
-    has n-grams, but at most ``INDEPENDENT`` times; else the least bias would decide on a long text.
+    Neighbouring n-grams repeat much of what they say, so a text's mean ratio counts as often as it has
+    n-grams, but at most ``INDEPENDENT`` times for its layout and ``INDEPENDENT_WORDS`` times for its words;
+    else the least bias would decide on a long text. All n-grams of a text enter its mean.
     """
-    wanted, raw = count_grams(target), count_grams(docs)
-    expected = raw * (wanted.sum() / max(raw.sum(), 1))
-    ratio = np.log((wanted + PRIOR) / (expected + PRIOR))
+    (wanted, wanted_words), (raw, raw_words) = count_grams(target), count_grams(docs)
+    layout = _log_ratio(wanted, raw)
+    used = np.flatnonzero(raw_words.any(axis=1))
+    words, place = _log_ratio(wanted_words[used], raw_words[used]).ravel(), np.zeros(LANGUAGES, np.int64)
+    place[used] = np.arange(len(used))
 
     def weigh(frames):
         for rows in text_blocks(frames):
             texts = TextBatch(rows["text"])
-            bucket, owner = hashed_grams(texts)
-            n = np.bincount(owner, minlength=len(texts))
-            total = np.bincount(owner, ratio[bucket], len(texts))
-            yield pd.DataFrame({"doc_id": rows["doc_id"].to_numpy(), "n_grams": n,
-                                "log_weight": total * np.minimum(1, INDEPENDENT / np.maximum(n, 1))})
+            weight, n_grams = np.zeros(len(texts)), 0
+            for (bucket, owner), ratio, most in ((hashed_grams(texts), layout, INDEPENDENT),
+                                                 (hashed_words(texts, place[rows["language"].to_numpy()]), words, INDEPENDENT_WORDS)):
+                n = np.bincount(owner, minlength=len(texts))
+                weight += np.bincount(owner, ratio[bucket], len(texts)) * np.minimum(1, most / np.maximum(n, 1))
+                n_grams = n_grams + n
+            yield pd.DataFrame({"doc_id": rows["doc_id"].to_numpy(), "n_grams": n_grams, "log_weight": weight})
 
-    return identified(docs).mapInPandas(weigh, "doc_id long, n_grams long, log_weight double")
+    return _with_language(docs).mapInPandas(weigh, "doc_id long, n_grams long, log_weight double")
 
 
 def kth_largest(values: DataFrame, column: str, k: int, enough: int = 10_000) -> float:
@@ -114,6 +149,9 @@ def kth_largest(values: DataFrame, column: str, k: int, enough: int = 10_000) ->
 def resample_documents(docs: DataFrame, target: DataFrame, evidence: float = 5.0, seed: int = 1) -> DataFrame:
     """The documents drawn: ``doc_id, n_grams, log_weight``.
 
+    Reads ``doc_id``, ``text`` and, if there is one, ``lang``: words are compared within a language, so a
+    clean text isn't held against for being in one that the target has little of.
+
     As many are drawn as rejection sampling would accept: each counts with its
     importance weight, at most as one. A document is held against only when its weight says
     so by more than ``evidence`` nats, as short clean texts lie near zero. The noise of a document

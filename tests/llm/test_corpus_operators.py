@@ -233,6 +233,16 @@ def test_resampling_keeps_what_resembles_the_target(spark):
     assert kth_largest(values, "v", 301, enough=10) == sorted((k % 700 for k in range(1000)), reverse=True)[300]
 
 
+def test_resampling_reads_words_within_a_language(spark):
+    rng = random.Random(12)  # all three vocabularies are made up
+    spam, rare = ([a + b for a in starts for b in ("aro", "isk", "ulm", "ett", "ovi", "y")] for starts in (("z", "vik", "pro", "d", "k"), ("öt", "val", "si", "mer", "k")))
+    rows = [(k, prose(rng, 120), "aa") for k in range(200)] + [(k, prose(rng, 120, spam), "aa") for k in range(200, 260)]
+    rows += [(k, prose(rng, 120, rare), "bb") for k in range(260, 280)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(3)
+    drawn = {r["doc_id"] for r in resample_documents(docs, docs.filter("doc_id < 80 or doc_id = 260")).collect()}
+    assert set(range(200)) | set(range(260, 280)) <= drawn and not drawn & set(range(200, 260))
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string")
     for result in (near_duplicates(none), judge_documents(none), pack_documents(none), pack_token_matrices(none), resample_documents(none, none),
