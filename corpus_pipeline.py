@@ -36,8 +36,11 @@ def keep_target_like(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of every group of near-duplicates (five-word shingles, 80 % alike)."""
-    return _without(docs, near_duplicates(docs).filter("not kept"))
+    """Keep the first document of every group of near-duplicates (five-word shingles, 80 % alike), and one row of it."""
+    kept = _without(docs, near_duplicates(docs).filter("not kept"))
+    repeated = stored(docs.dropna(subset=["doc_id"]).groupBy("doc_id").count().filter("count > 1").select("doc_id"))
+    once = kept.join(repeated, "doc_id", "left_anti")
+    return once.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

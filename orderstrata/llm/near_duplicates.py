@@ -19,6 +19,7 @@ from orderstrata.llm.storage import stored
 from orderstrata.llm.text_batches import GOLDEN, TextBatch, mix, identified, text_blocks
 
 BANDS, ROWS = 30, 5  # a pair at similarity 0.8 shares no band once in 150,000 times
+MARGIN = 4  # standard deviations by which a signature may fall short of the similarity asked for
 LARGE_BUCKET = 32  # members; smaller buckets give pairs, larger ones blocks
 BLOCK = 512  # documents on either side of a block
 COLUMNS = 4096  # shingles multiplied at once
@@ -95,23 +96,40 @@ def band_keys(signatures: np.ndarray, bands: int, rows: int) -> np.ndarray:
 
 
 def sign_documents(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id, n_shingles, same`` (128 bits that equal sets share) and ``bands`` per document."""
+    """``doc_id, n_shingles, same`` (128 bits that equal sets share), ``bands`` and ``signature`` (a byte per value)."""
 
     def sign(frames):
         for rows in text_blocks(frames):
             sets, starts = shingle_sets(TextBatch(rows["text"], lower=True), words)
             n = np.diff(starts)
-            keys = band_keys(super_minhash(sets, starts, BANDS * ROWS), BANDS, ROWS)
+            signatures = super_minhash(sets, starts, BANDS * ROWS)
+            keys = band_keys(signatures, BANDS, ROWS)
             total = [np.concatenate([[np.uint64(0)], np.cumsum(mix(sets + np.uint64(k)))]) for k in (3, 5)]
             same = [t[starts[1:]] - t[starts[:-1]] for t in total]
             yield pd.DataFrame({
                 "doc_id": rows["doc_id"].to_numpy(), "n_shingles": n,
                 "same": [a + b for a, b in zip(*([x.tobytes() for x in s] for s in same))],
-                "bands": list(keys),
+                "bands": list(keys), "signature": [row.tobytes() for row in signatures.astype(np.uint8)],
             })
 
     return identified(docs).mapInPandas(
-        sign, "doc_id long, n_shingles long, same binary, bands array<long>")
+        sign, "doc_id long, n_shingles long, same binary, bands array<long>, signature binary")
+
+
+def _promising(pairs: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose signatures leave the similarity possible, so that few full sets have to move."""
+    similarity = percent / 100
+    needed = BANDS * ROWS * similarity - MARGIN * (BANDS * ROWS * similarity * (1 - similarity)) ** 0.5
+
+    def compare(frames):
+        for frame in frames:
+            x, y = (np.frombuffer(b"".join(frame[c]), np.uint8).reshape(-1, BANDS * ROWS) for c in ("x", "y"))
+            yield frame.loc[(x == y).sum(axis=1) >= needed, ["a", "b"]]
+
+    def side(node: str, name: str) -> DataFrame:
+        return signatures.select(F.col("doc_id").alias(node), F.col("signature").alias(name))
+
+    return pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").mapInPandas(compare, "a long, b long")
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -128,7 +146,6 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * common >= percent * (len(both) - common))
             yield frame.loc[keep, ["a", "b"]]
 
-    pairs = stored(pairs)
     left = sets.join(pairs.select(F.col("a").alias("doc_id")), "doc_id", "left_semi").select(
         F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b"))
@@ -180,8 +197,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     Returns ``doc_id, n_shingles, component_id`` (the smallest ``doc_id`` that links lead to,
     itself included) and ``kept`` (one document per component). Null and empty texts have
     no shingles and link with nothing. Rows without ``doc_id`` are left out.
-    Links are confirmed on full sets, so none is wrong; a pair at exactly 80 % is missed with a
-    chance of one in 150,000, a closer one more rarely.
+    Links are confirmed on full sets, so none is wrong; a pair at exactly ``percent`` % is missed with a
+    chance of about one in 30,000, a closer one more rarely.
     """
     signed = stored(sign_documents(docs, words))
     classes = stored(signed.filter("n_shingles > 0").groupBy("same").agg(
@@ -203,6 +220,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     sets = stored(identified(docs).join(ids, "doc_id", "left_semi")
                   .mapInPandas(collect_sets, "doc_id long, shingles binary"))
 
+    signatures = stored(signed.select("doc_id", "signature").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+
+    def near(pairs: DataFrame) -> DataFrame:
+        return _confirm(stored(_promising(pairs, signatures, percent)), sets, percent)
+
     def alike(x: str, y: str):
         """Sets of too different sizes can't reach the similarity."""
         return F.least(x, y) * 100 >= F.greatest(x, y) * percent
@@ -210,7 +232,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     sizes = members.select("id", "n").distinct()
     led = members.filter("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b"), "n").distinct()
     led = led.join(sizes.select(F.col("id").alias("a"), F.col("n").alias("n_a")), "a").filter(alike("n", "n_a"))
-    links = _confirm(led.select("a", "b"), sets, percent)
+    links = near(led.select("a", "b"))
 
     found = connected_components(links)
     groups = stored(members.join(found, members["id"] == found["node"], "left").select(
@@ -239,11 +261,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         sets.withColumnRenamed("doc_id", "id"), "id")
     joined = large.groupBy("bucket", "left", "right").applyInPandas(
         lambda block: joining_links(block, percent), "a long, b long")
-    links = links.unionByName(_confirm(pairs, sets, percent)).unionByName(stored(joined))
+    links = links.unionByName(near(pairs)).unionByName(stored(joined))
 
     found = connected_components(links)
     placed = classes.join(found, classes["id"] == found["node"], "left").select(
         "same", F.coalesce("component", "id").alias("component"))
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
-    return signed.drop("bands").join(placed, "same", "left").select(
+    return signed.drop("bands", "signature").join(placed, "same", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
