@@ -220,7 +220,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     sets = stored(identified(docs).join(ids, "doc_id", "left_semi")
                   .mapInPandas(collect_sets, "doc_id long, shingles binary"))
 
-    signatures = stored(signed.select("doc_id", "signature").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    signatures = stored(signed.select("doc_id", "signature").join(ids, "doc_id", "left_semi"))
 
     def near(pairs: DataFrame) -> DataFrame:
         return _confirm(stored(_promising(pairs, signatures, percent)), sets, percent)
