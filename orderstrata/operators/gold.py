@@ -158,3 +158,27 @@ def gold_date_range(gold: DataFrame, start=None, end=None) -> DataFrame:
     if end is not None:
         cond = cond & (F.col("order_date") <= F.lit(end))
     return gold.filter(cond).select("order_date", "order_ids", "total_orders_per_day", "total_revenue_per_day")
+
+
+def gold_reconciliation(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Stored Gold (as ``normalize_gold`` gives it) against Gold rebuilt from Silver, day by day.
+
+    ``finding`` names the first thing that is wrong with a day, or ``match``. Revenues are compared to the cent.
+    """
+    kept = stored.groupBy("date").agg(
+        F.count("*").alias("gold_rows"), F.sum("total_orders").alias("gold_orders"),
+        F.sum("total_revenue").alias("gold_revenue"))
+    again = rebuilt.select(
+        F.col("order_date").alias("date"), F.col("total_orders_per_day").alias("silver_orders"),
+        F.col("total_revenue_per_day").alias("silver_revenue"))
+    finding = (
+        F.when(F.col("gold_rows").isNull(), "missing_in_gold")
+        .when(F.col("silver_orders").isNull(), "missing_in_silver")
+        .when(F.col("gold_rows") > 1, "repeated_in_gold")
+        .when(F.col("gold_orders") != F.col("silver_orders"), "orders_differ")
+        .when(F.round("gold_revenue", 2) != F.round("silver_revenue", 2), "revenue_differs")
+        .otherwise("match")
+    )
+    figures = [F.coalesce(c, F.lit(0)).alias(c)
+               for c in ("gold_rows", "gold_orders", "silver_orders", "gold_revenue", "silver_revenue")]
+    return kept.join(again, "date", "full").select("date", *figures, finding.alias("finding"))

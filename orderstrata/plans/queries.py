@@ -20,11 +20,14 @@ from orderstrata.operators import admission as A
 from orderstrata.operators import dedup as D
 from orderstrata.operators import defaults
 from orderstrata.operators import gold as G
+from orderstrata.operators import history as H
 from orderstrata.operators import live_checks as LC
 from orderstrata.operators import quality as Q
 from orderstrata.operators import reports as R
+from orderstrata.operators import sales
 from orderstrata.operators import validation as V
-from orderstrata.plans import cleaning_job, live, quality_report_job, revenue_gold_job, validation_job
+from orderstrata.plans import cleaning_job, layer_jobs, live, quality_report_job, revenue_gold_job, validation_job
+from orderstrata.session import new_folder
 from orderstrata.sources import commit_log, json_files
 from orderstrata.sources import landing as L
 from orderstrata.sources.layers import parquet_verify as _parquet_verify
@@ -110,6 +113,10 @@ def csv_header_sniff(spark, data_dir):
     return L.csv_header_sniff(*_landing(spark, data_dir))
 
 
+def lost_header_rows(spark, data_dir):
+    return L.lost_header_rows(*_landing(spark, data_dir))
+
+
 def csv_typed_scan(spark, data_dir):
     return L.csv_typed_scan(*_landing(spark, data_dir))
 
@@ -277,6 +284,27 @@ def live_dedup_effect(spark, data_dir):
     return LC.live_dedup_effect(layers["bronze"], layers["silver"])
 
 
+def order_history(spark, data_dir):
+    return H.order_history(_bronze(spark, data_dir))
+
+
+def gold_change_feed(spark, data_dir):
+    return H.gold_change_feed(_bronze(spark, data_dir))
+
+
+def resent_orders_by_file(spark, data_dir):
+    return H.resent_orders_by_file(_bronze(spark, data_dir))
+
+
+def quarantine_follow_up(spark, data_dir):
+    return H.quarantine_follow_up(table(spark, data_dir, "quarantine_orders"), _bronze(spark, data_dir))
+
+
+def rebuild_layers(spark, data_dir):
+    """Writes all layers to a new folder and returns Gold."""
+    return layer_jobs.run_rebuild(_bronze(spark, data_dir), new_folder(spark, "layers"), DEFAULT_AS_OF)
+
+
 # ------------------------------------------------------------------ stored layers
 
 def _stored(spark, data_dir, prefix: str, columns: list[str]):
@@ -358,6 +386,18 @@ def normalize_gold(spark, data_dir):
     return G.normalize_gold(table(spark, data_dir, "gold_daily"))
 
 
+def gold_reconciliation(spark, data_dir):
+    return G.gold_reconciliation(normalize_gold(spark, data_dir), gold_daily_table(spark, data_dir))
+
+
+def product_month_revenue(spark, data_dir):
+    return sales.product_month_revenue(table(spark, data_dir, "silver_orders"))
+
+
+def customer_cohorts(spark, data_dir):
+    return sales.customer_cohorts(table(spark, data_dir, "silver_orders"))
+
+
 def gold_date_range(spark, data_dir):
     return G.gold_date_range(G.gold_days(table(spark, data_dir, "gold_daily")), RANGE_START, RANGE_END)
 

@@ -76,27 +76,34 @@ def cut_lineage(df):
 _STORED: list[str] = []
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path nobody uses yet in the shared checkpoint folder; ``remove_stored`` deletes what is written there.
 
-    The plan behind ``df`` runs once, later jobs start from files that every executor can
-    reach, and Spark knows the table's size when it picks a join. Where
-    ``spark.checkpoint.dir`` is unset (a local session), a temporary folder is used.
+    Where ``spark.checkpoint.dir`` is unset (a local session), it lies in a temporary folder.
     """
-    spark = df.sparkSession
     base = shared_checkpoint_dir(spark)
     if not base:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="orderstrata-")
-    path = os.path.join(base, f"table-{uuid.uuid4().hex}")
+    path = os.path.join(base, f"{name}-{uuid.uuid4().hex}")
     _STORED.append(path)
+    return path
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a Parquet table in a new folder and read it back.
+
+    The plan behind ``df`` runs once, later jobs start from files that every executor can
+    reach, and Spark knows the table's size when it picks a join.
+    """
+    path = new_folder(df.sparkSession, "table")
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def remove_stored(spark: SparkSession) -> None:
-    """Delete the tables that ``stored`` wrote in this process; call it once results are written."""
+    """Delete the folders that ``new_folder`` and ``stored`` gave out in this process; call it once results are written."""
     jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
     while _STORED:
         path = jvm.org.apache.hadoop.fs.Path(_STORED.pop())

@@ -195,6 +195,24 @@ def csv_header_sniff(files: DataFrame, lines: DataFrame) -> DataFrame:
     return csv_headers(files, lines).select("file_id", "has_header", "first_row_cells")
 
 
+def lost_header_rows(files: DataFrame, lines: DataFrame, overrides: dict[int, bool] | None = None) -> DataFrame:
+    """First lines of CSV files that the keyword test takes for headers although they hold data.
+
+    ``csv_header_sniff`` looks for keywords anywhere in a cell, so a product called "Orbit Widget" makes a header
+    (it holds "id"). Here a keyword counts only as a whole word. ``overrides`` says for chosen file ids
+    whether they have a header and wins over the test.
+    """
+    def names_a_column(cell: Column) -> Column:
+        return F.arrays_overlap(F.split(F.lower(cell), r"[^\p{L}\p{Nd}]+"), F.array(*map(F.lit, HEADER_KEYWORDS)))
+
+    is_header = F.exists("cells", names_a_column)
+    for file_id, known in (overrides or {}).items():
+        is_header = F.when(F.col("file_id") == file_id, F.lit(known)).otherwise(is_header)
+    sniffed = csv_headers(files, lines).filter("has_header").select("file_id", F.col("file_name").alias("source_file"))
+    first = line_counts(files, lines).select("file_id", _first_cells(F.col("first_line")).alias("cells"))
+    return sniffed.join(first, "file_id").filter(~is_header)
+
+
 def normalize_headers(files: DataFrame, lines: DataFrame) -> DataFrame:
     """``file_id, position, column_name`` for the first occurrence of each name."""
     h = csv_headers(files, lines).filter("has_header")
