@@ -34,17 +34,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has the columns ``a`` and ``b`` (long, never null); repeated links, both
     directions and self-links do no harm, though a node with only a self-link is left out.
     Union-find first reduces every partition to a forest. Then each node hands its
-    larger and its smaller neighbours to its smallest one in turn, until nothing moves; the
+    larger and its smaller neighbours to its smallest one in turn, until all are linked with it directly; the
     number of passes grows with the logarithm of the longest chain. A node with
     very many neighbours is reduced by aggregates and joins only.
     """
     forest = stored(links.select("a", "b").mapInPandas(spanning_forest, "a long, b long").distinct())
-    before = None
-    while True:
-        now = forest.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            return forest.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        before = now
+    while not _settled(forest):
         both = forest.unionByName(forest.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
         larger = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
@@ -53,3 +48,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         smaller = larger.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         smaller = smaller.filter("a <> b").unionByName(least.select("a", F.col("least").alias("b")))
         forest = stored(smaller.distinct())
+    return forest.select(F.col("a").alias("node"), F.col("b").alias("component"))
+
+
+def _settled(forest: DataFrame) -> bool:
+    """Whether every node has one link only, to a node that has none itself."""
+    ends = forest.select(F.explode(F.array(
+        F.struct(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+        F.struct(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))).alias("end")).select("end.*")
+    open_nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).filter("up + down > 1 and up > 0")
+    return open_nodes.agg(F.count("*")).first()[0] == 0
