@@ -207,7 +207,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     rows = classes.select("id", "n", F.explode("bands").alias("bucket"))
     # Small tables of ids are stored before they meet texts or sets: Spark then knows their size, and
     # broadcasts them where they are small enough instead of shuffling the texts.
-    shared = stored(rows.groupBy("bucket").agg(F.count("*").alias("size"), F.min(F.struct("id", "n")).alias("leader"))
+    shared = stored(rows.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("leader"), F.min_by("n", "id").alias("n_leader"))
                     .filter("size > 1"))
     members = stored(rows.join(shared, "bucket"))
     ids = stored(members.select(F.col("id").alias("doc_id")).distinct())
@@ -230,8 +230,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         """Sets of too different sizes can't reach the similarity."""
         return F.least(x, y) * 100 >= F.greatest(x, y) * percent
 
-    led = members.filter((F.col("id") != F.col("leader.id")) & alike("n", "leader.n"))
-    links = near(led.select(F.col("leader.id").alias("a"), F.col("id").alias("b")).distinct())
+    led = members.filter((F.col("id") != F.col("leader")) & alike("n", "n_leader"))
+    links = near(led.select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct())
 
     found = connected_components(links)
     groups = stored(members.join(found, members["id"] == found["node"], "left").select(
