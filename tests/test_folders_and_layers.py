@@ -94,3 +94,20 @@ def test_a_short_first_row_keeps_the_layout(spark):
     files, lines = landing(spark, {"a.csv": ["1,7,Lamp,2.5,1", "2,7,Lamp,2.5,1,2024-01-02", "3,7,Lamp,2.5,1,2024-01-03"]})
     found = {r["order_id"]: (r["product"], r["order_date"]) for r in live_bronze_view(files, lines).collect()}
     assert found == {"1": ("Lamp", None), "2": ("Lamp", "2024-01-02"), "3": ("Lamp", "2024-01-03")}
+
+
+def test_listing_a_folder_takes_few_calls_per_file(spark, tmp_path, monkeypatch):
+    calls = []
+    client = type(spark.sparkContext._gateway._gateway_client)
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda self, command, *a, **k: calls.append(command[:1]) or send(self, command, *a, **k))
+    needed = []
+    for n in (10, 210):
+        folder = tmp_path / str(n)
+        folder.mkdir()
+        for k in range(n):
+            (folder / f"{k}.csv").write_text("order_id\n1\n")
+        calls.clear()
+        assert read_folder(spark, str(folder))[0].count() == n
+        needed.append(sum(c != "m" for c in calls))  # "m" only frees memory
+    assert needed[1] - needed[0] < 4 * 200
