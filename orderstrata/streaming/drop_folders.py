@@ -1,8 +1,8 @@
 """Bronze from folders into which other systems drop raw CSV and JSON files.
 
-Spark's file source watches the folders and remembers in its checkpoint which files it has handed out. It passes on only
-the listing of the new files; the text is read by the reader that also serves whole folders, so files of any
-size are split over tasks and empty files are seen as well.
+Spark's file source watches the folders and remembers in its checkpoint which files it has handed out. It reads them as
+plain lines, so files of any size are split over tasks and no list of files passes through Python. Each batch is
+read into a table once, from which all readers take its lines. Empty files have no lines and are not handed out.
 
 A file is taken as soon as it is visible. Write it under a name that begins with ``_`` or ``.``, or outside the folder,
 and rename it once it is complete.
@@ -19,49 +19,46 @@ from pyspark.sql import DataFrame, SparkSession
 from orderstrata.operators.admission import file_issues
 from orderstrata.plans.joins import join_small, release_persisted
 from orderstrata.plans.live import live_bronze_view
-from orderstrata.sources.folder import read_files
+from orderstrata.session import stored
+from orderstrata.sources.folder import files_and_lines, text_lines
 from orderstrata.sources.landing import forget_plans
 from orderstrata.streaming.landing_stream import batch_dir
 
 BRONZE_COLUMNS = ["order_id", "order_date", "customer_id", "product", "unit_price", "quantity", "discount_code", "revenue",
                   "source_file", "ingestion_timestamp"]
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+BATCH_BYTES = 4 << 30  # text that a batch takes from one folder
 
 
-def watch_folders(spark: SparkSession, folders: list[str], files_per_trigger: int) -> DataFrame:
-    """Stream of the files that appear below ``folders``: ``uri, path, length, modified_ms``, without their content."""
+def watch_folders(spark: SparkSession, folders: list[str], bytes_per_trigger: int) -> DataFrame:
+    """Stream of the lines of files that appear below ``folders``, as in ``text_lines``."""
     def watch(folder: str) -> DataFrame:
-        return (
-            spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-            .option("recursiveFileLookup", "true")
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .option("maxFileAge", "36500d")  # a file may arrive with an old time stamp
-            .load(folder)
-            .selectExpr("_metadata.file_path as uri", "path", "length", "unix_millis(modificationTime) as modified_ms")
-        )
+        # A file may arrive with an old time stamp.
+        reader = spark.readStream.option("maxBytesPerTrigger", bytes_per_trigger).option("maxFileAge", "36500d")
+        return text_lines(reader, folder)
     return reduce(DataFrame.unionAll, map(watch, folders))
 
 
 def run_folder_stream(spark: SparkSession, folders: list[str], checkpoint: str,
-                      handle: Callable[[DataFrame, DataFrame, int], None], files_per_trigger: int = 1000) -> None:
+                      handle: Callable[[DataFrame, DataFrame, int], None], bytes_per_trigger: int = BATCH_BYTES) -> None:
     """Hand every new file below ``folders`` to ``handle(files, lines, batch_id)`` once, then stop.
 
     After a crash the last batch comes again with the same files and number, so ``handle`` should replace what it
-    wrote for that number. The driver holds the listing of one batch, which ``files_per_trigger`` bounds for each folder.
+    wrote for that number. A batch takes whole files of up to ``bytes_per_trigger`` from each folder, and at least one. It
+    counts bytes, not files, because a batch costs the same few dozen jobs whether it holds ten small files or thousands.
     """
     def take(batch: DataFrame, batch_id: int) -> None:
-        found = [tuple(row) for row in batch.collect()]
-        if found:
-            handle(*read_files(spark, found), batch_id)
-            release_persisted()
-            forget_plans()
+        files, lines = files_and_lines(batch)
+        if not files.isEmpty():
+            handle(stored(files), stored(lines), batch_id)
+        release_persisted()
+        forget_plans()
 
-    watch_folders(spark, folders, files_per_trigger).writeStream.foreachBatch(take) \
+    watch_folders(spark, folders, bytes_per_trigger).writeStream.foreachBatch(take) \
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
 def run_drop_folders(spark: SparkSession, folders: list[str], bronze_dir: str, checkpoint: str,
-                     files_per_trigger: int = 1000) -> None:
+                     bytes_per_trigger: int = BATCH_BYTES) -> None:
     """Append the rows of every new file to Bronze, all values as text; files with an issue give no rows.
 
     The rows of one file share the time at which their batch was processed.
@@ -71,4 +68,4 @@ def run_drop_folders(spark: SparkSession, folders: list[str], bronze_dir: str, c
         good = join_small(rows, file_issues(files, lines).select("file_id"), "file_id", "left_anti")
         good.select(*BRONZE_COLUMNS).write.mode("overwrite").parquet(batch_dir(bronze_dir, batch_id))
 
-    run_folder_stream(spark, folders, checkpoint, append, files_per_trigger)
+    run_folder_stream(spark, folders, checkpoint, append, bytes_per_trigger)

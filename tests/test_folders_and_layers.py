@@ -10,6 +10,7 @@ from orderstrata.plans import validation_job
 from orderstrata.plans.layer_jobs import run_quarantine, run_silver_merge
 from orderstrata.plans.live import live_bronze_view
 from orderstrata.sources.folder import read_folder
+from orderstrata.streaming.drop_folders import run_folder_stream
 from orderstrata.streaming.landing_stream import landed_lines, split_batch
 
 
@@ -111,3 +112,13 @@ def test_listing_a_folder_takes_few_calls_per_file(spark, tmp_path, monkeypatch)
         assert read_folder(spark, str(folder))[0].count() == n
         needed.append(sum(c != "m" for c in calls))  # "m" only frees memory
     assert needed[1] - needed[0] < 4 * 200
+
+
+def test_many_small_files_are_one_batch(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for k in range(1100):
+        (tmp_path / "in" / f"{k}.csv").write_text("order_id\n1\n")
+    seen = []
+    run_folder_stream(spark, [str(tmp_path / "in")], str(tmp_path / "checkpoint"),
+                      lambda files, lines, batch_id: seen.append((files.count(), lines.count())))
+    assert seen == [(1100, 2200)]
