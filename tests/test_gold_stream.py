@@ -47,6 +47,7 @@ def test_a_batch_writes_only_what_it_changes(spark, tmp_path, state):
     assert {m for m in months if m.startswith("month=")} == {"month=202406", "month=202407"}
 
 
-def test_orders_are_stored_once(spark, tmp_path, state):
+def test_orders_are_stored_once_in_few_files(spark, tmp_path, state):
     G.upsert_batch(state, orders(spark, 1, [(str(k), f"2024-{k % 12 + 1:02}-01") for k in range(600)]), 0)
     assert set(os.listdir(tmp_path)) == {"orders", "gold", "loads"}
+    assert sum(name.endswith(".parquet") for _, _, names in os.walk(tmp_path / "orders") for name in names) <= 8
