@@ -21,6 +21,7 @@ _DATE_PREFIX = (r"^(\d{4}-\d{1,2}-\d{1,2})"
                 r"(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?(?: ?(?:Z|UTC|[+-]\d{2}:?\d{2}))?)?$")
 _DAY = r"^\d{4}-\d{2}-\d{2}$"
 _DAY_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+_TRIMMED_TIME = r"^\d{4}-\d{2}-\d{2}(?: \d{2}:\d{2}:\d{2})?\z"
 
 
 def valid_date(c: Column) -> Column:
@@ -33,7 +34,9 @@ def order_time(c: Column) -> Column:
     """TIMESTAMP for ``yyyy-MM-dd`` (midnight) or ``yyyy-MM-dd HH:mm:ss``, else NULL."""
     t = strip_ws(c)
     return (
-        F.when(t.rlike(_DAY_TIME), F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss")))
+        # Most texts have no white space around them; trimming each one costs more than reading it.
+        F.when(c.rlike(_TRIMMED_TIME), c.try_cast("timestamp"))
+        .when(t.rlike(_DAY_TIME), F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss")))
         .when(t.rlike(_DAY), F.try_to_timestamp(t, F.lit("yyyy-MM-dd")))
     )
 

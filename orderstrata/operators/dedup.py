@@ -19,6 +19,8 @@ BRONZE_COLUMNS = [
     "order_id", "customer_id", "product", "unit_price", "quantity", "order_date",
     "discount_code", "ingestion_timestamp", "source_file", "line_no",
 ]
+# What makes a record of an order the later one.
+LATEST_ORDER = ["order_time", "ingestion_timestamp", "source_file", "line_no"]
 
 
 def pick_one(df: DataFrame, keys: list[str], order: list[str], latest: bool = False) -> DataFrame:
@@ -56,18 +58,31 @@ def latest_order_times(bronze: DataFrame) -> DataFrame:
     return times.filter("order_time is not null").groupBy("order_id").agg(F.max("order_time").alias("order_time"))
 
 
-def dedup_keep_latest(bronze: DataFrame) -> DataFrame:
+def dedup_keep_latest(bronze: DataFrame, held: DataFrame | None = None) -> DataFrame:
     """Drop rows without a readable order time, then keep each order id's latest record.
 
     Ties on order time go to the later load, then the greater file name, then
     the greater line number.
+
+    ``held`` has the ``order_id`` and ``LATEST_ORDER`` columns of records kept earlier. With it, the result has
+    their ids too (the record's columns are NULL where ``bronze`` has none), and a column ``held``
+    with the ``LATEST_ORDER`` values of the id's latest earlier record. One grouping does both.
     """
-    rows = with_order_time(bronze.select(*BRONZE_COLUMNS)).filter(F.col("order_time").isNotNull())
-    out = pick_one(rows, ["order_id"], ["order_time", "ingestion_timestamp", "source_file", "line_no"], latest=True)
-    return out.select(
+    columns = [
         "order_id", "order_time", "order_date", "customer_id", "product", "unit_price", "quantity",
         "discount_code", "ingestion_timestamp", "source_file", "line_no",
-    )
+    ]
+    rows = with_order_time(bronze.select(*BRONZE_COLUMNS))
+    # A NULL time is the lowest, so unreadable rows can go after the grouping; before it, each date would be read twice.
+    if held is None:
+        return pick_one(rows, ["order_id"], LATEST_ORDER, latest=True).filter("order_time is not null").select(*columns)
+    rest = [c for c in columns if c not in ("order_id", *LATEST_ORDER)]
+    new = rows.select("order_id", F.struct(*LATEST_ORDER, *rest).alias("new"))
+    old = held.select("order_id", F.struct(*LATEST_ORDER).alias("held"))
+    both = new.unionByName(old, allowMissingColumns=True).groupBy("order_id").agg(F.max("new").alias("new"), F.max("held").alias("held"))
+    readable = F.when(F.col("new.order_time").isNotNull(), F.col("new")).alias("new")
+    return both.select("order_id", readable, "held").filter("new is not null or held is not null").select(
+        "order_id", "new.*", "held").select(*columns, "held")
 
 
 def live_silver_view(bronze: DataFrame, as_of=None) -> DataFrame:

@@ -51,3 +51,14 @@ def test_orders_are_stored_once_in_few_files(spark, tmp_path, state):
     G.upsert_batch(state, orders(spark, 1, [(str(k), f"2024-{k % 12 + 1:02}-01") for k in range(600)]), 0)
     assert set(os.listdir(tmp_path)) == {"orders", "gold", "loads"}
     assert sum(name.endswith(".parquet") for _, _, names in os.walk(tmp_path / "orders") for name in names) <= 8
+
+
+def test_a_batch_meets_the_stored_orders_in_one_shuffle(spark):
+    batch = orders(spark, 2, [("a", "2024-01-03"), ("a", "never"), ("b", "2024-01-01"), (None, " 2024-01-06 "), ("c", "never"), ("d", "never"), ("e", "2024-01-09")])
+    stored = dedup_keep_latest(orders(spark, 1, [("a", "2024-01-02"), ("b", "2024-01-04"), (None, "2024-01-05"), ("d", "2024-01-07"), ("f", "2024-01-08")]))
+    merged = dedup_keep_latest(batch, spark.createDataFrame(stored.collect(), stored.schema))
+    found = {r["order_id"]: (r["order_date"], r["held"] and r["held"]["order_time"].day) for r in merged.collect()}
+    assert found == {"a": ("2024-01-03", 2), "b": ("2024-01-01", 4), None: (" 2024-01-06 ", 5), "d": (None, 7), "e": ("2024-01-09", None), "f": (None, 8)}
+    # A new DataFrame, whose plan has not been run and so shows each shuffle once.
+    plan = merged.select("*")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
